@@ -113,3 +113,7 @@ QUALITY_REPORT = T.StructType(
         T.StructField("passed", T.BooleanType(), False),
     ]
 )
+
+STAR_TABLE_COUNTS = T.StructType(
+    [T.StructField("table_name", T.StringType()), T.StructField("rows", T.LongType())]
+)
