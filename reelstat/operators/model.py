@@ -128,22 +128,29 @@ def best_session_per_day(events: DataFrame) -> DataFrame:
 # DuckDB statements stating what the model computes, over tables registered
 # under their input names; used by the tests as an independent check.
 
-TYPED_EVENTS_SQL = r"""
-SELECT event_key, media_id, ingest_date, visitor_key AS visitor_id, ip AS ip_address, country,
-       ts AS received_ts,
-       CASE WHEN ts IS NOT NULL THEN CAST(substr(received_at, 1, 10) AS DATE) END AS event_date,
-       CASE WHEN isnan(percent_viewed) THEN NULL ELSE percent_viewed END AS watched_percent
-FROM (
-  SELECT *, timezone('UTC', CASE
-    WHEN regexp_full_match(received_at, '[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})')
+_DATE_RE = "[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])"
+_TIME_RE = "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+
+RECEIVED_TS_SQL = f"""timezone('UTC', CASE
+    WHEN regexp_full_match(received_at, '{_DATE_RE}T{_TIME_RE}(\\.[0-9]{{1,6}})?(Z|[+-][0-9]{{2}}:[0-9]{{2}})')
       THEN try_cast(received_at AS TIMESTAMPTZ)
-    WHEN regexp_full_match(received_at, '[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01]) ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+    WHEN regexp_full_match(received_at, '{_DATE_RE} {_TIME_RE}')
       THEN try_cast(received_at || '+00:00' AS TIMESTAMPTZ)
-    WHEN regexp_full_match(received_at, '[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])')
+    WHEN regexp_full_match(received_at, '{_DATE_RE}')
       THEN try_cast(received_at || ' 00:00:00+00:00' AS TIMESTAMPTZ)
-  END) AS ts
-  FROM view_events
-)
+  END)"""
+
+# Raw event rows with the parsed instant (ts) and written event date added.
+EVENTS_WITH_TIME_SQL = f"""
+SELECT *, CASE WHEN ts IS NOT NULL THEN CAST(substr(received_at, 1, 10) AS DATE) END AS event_date
+FROM (SELECT *, {RECEIVED_TS_SQL} AS ts FROM view_events)
+"""
+
+TYPED_EVENTS_SQL = f"""
+SELECT event_key, media_id, ingest_date, visitor_key AS visitor_id, ip AS ip_address, country,
+       ts AS received_ts, event_date,
+       CASE WHEN isnan(percent_viewed) THEN NULL ELSE percent_viewed END AS watched_percent
+FROM ({EVENTS_WITH_TIME_SQL})
 """
 
 FACT_MEDIA_ENGAGEMENT_SQL = f"""

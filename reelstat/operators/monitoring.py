@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from reelstat.operators.model import (
     DIM_MEDIA_SQL,
+    DIM_VISITOR_SQL,
     FACT_MEDIA_ENGAGEMENT_SQL,
+    EVENTS_WITH_TIME_SQL,
     SNAPSHOT_HISTORY_SQL,
     TYPED_EVENTS_SQL,
 )
@@ -195,3 +197,31 @@ SELECT visitor_id, count(DISTINCT country) AS countries, count(DISTINCT ip_addre
 FROM ({TYPED_EVENTS_SQL}) t WHERE visitor_id IS NOT NULL GROUP BY visitor_id
 HAVING count(DISTINCT country) >= 2
 """
+
+RAW_EVENTS_SQL = "SELECT * FROM view_events"
+
+RAW_LANDING_COUNTS_SQL = """
+SELECT ingest_date, media_id, count(*) AS records FROM view_events GROUP BY ingest_date, media_id
+"""
+
+RAW_EVENT_QUARANTINE_SQL = f"""
+SELECT * EXCLUDE (ts, event_date),
+       CASE WHEN visitor_key IS NULL OR regexp_full_match(visitor_key, '[ \t\n\r\f]*') THEN 'missing_visitor'
+            ELSE 'bad_received_at' END AS reason
+FROM ({EVENTS_WITH_TIME_SQL})
+WHERE visitor_key IS NULL OR regexp_full_match(visitor_key, '[ \t\n\r\f]*') OR event_date IS NULL
+"""
+
+INGEST_MONITOR_SQL = f"""
+SELECT media_id, count(*) AS rows, count(*) FILTER (WHERE visitor_key IS NULL) AS missing_visitor,
+       count(*) FILTER (WHERE event_date IS NULL) AS bad_received_at,
+       count(*) FILTER (WHERE event_date IS NOT NULL AND ingest_date - event_date > 1) AS late_rows
+FROM ({EVENTS_WITH_TIME_SQL})
+GROUP BY media_id
+"""
+
+STAR_TABLE_COUNTS_SQL = f"""
+SELECT 'dim_media' AS table_name, count(*) AS rows FROM ({DIM_MEDIA_SQL}) a
+UNION ALL SELECT 'dim_visitor', count(*) FROM ({DIM_VISITOR_SQL}) b
+UNION ALL SELECT 'fact_media_engagement', count(*) FROM ({FACT_MEDIA_ENGAGEMENT_SQL}) c
+"""
