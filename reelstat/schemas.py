@@ -117,3 +117,8 @@ QUALITY_REPORT = T.StructType(
 STAR_TABLE_COUNTS = T.StructType(
     [T.StructField("table_name", T.StringType()), T.StructField("rows", T.LongType())]
 )
+
+# Working copies of the dimensions keep the winning row's instant or snapshot
+# date, so later merges can apply the latest-row rule.
+VISITOR_WORKING_COPY = T.StructType([*DIM_VISITOR.fields, T.StructField("received_ts", T.TimestampType())])
+MEDIA_WORKING_COPY = T.StructType([*SNAPSHOT_FIELDS.fields, T.StructField("snapshot_date", T.DateType())])

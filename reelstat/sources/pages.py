@@ -60,8 +60,8 @@ def pull_outcomes(pages: DataFrame, contents: DataFrame | None = None) -> DataFr
 
     ``end_page`` is the first page whose content is an empty array. A pull
     succeeded when it has one and every page before it has content.
-    ``failed_page`` names the first page without a status-200 attempt (or the
-    page after the last one stored when the pull simply stops).
+    ``failed_page`` names the first page without a status-200 attempt, which
+    is the page after the last one stored when the pull simply stops.
     """
     contents = page_contents(pages) if contents is None else contents
     per_page = contents.select("pull_id", "page", (F.col("records") == 0).alias("empty"))
@@ -76,10 +76,14 @@ def pull_outcomes(pages: DataFrame, contents: DataFrame | None = None) -> DataFr
     good_pages = per_page.join(ends, "pull_id").groupBy("pull_id").agg(
         F.count_if(F.col("end_page").isNull() | (F.col("page") < F.col("end_page"))).alias("good_before_end"),
     )
+    # The first page number without content: page 1, or the page after a page
+    # with content, that has no content itself.
+    present = per_page.select("pull_id", "page")
+    candidates = present.select("pull_id", (F.col("page") + 1).alias("page")).unionByName(
+        requested.select("pull_id", F.lit(1).alias("page"))
+    )
     missing = (
-        pages.groupBy("pull_id", "page")
-        .agg(F.count_if(F.col("status") == 200).alias("ok_attempts"))
-        .where(F.col("ok_attempts") == 0)
+        candidates.join(present, ["pull_id", "page"], "left_anti")
         .groupBy("pull_id")
         .agg(F.min("page").alias("first_failed"))
     )
@@ -93,7 +97,7 @@ def pull_outcomes(pages: DataFrame, contents: DataFrame | None = None) -> DataFr
         "run_date",
         succeeded.alias("succeeded"),
         "end_page",
-        F.when(~succeeded, F.coalesce(F.col("first_failed"), F.col("last_page") + 1)).alias("failed_page"),
+        F.when(~succeeded, F.col("first_failed")).alias("failed_page"),
     )
 
 
