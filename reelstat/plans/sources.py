@@ -28,3 +28,8 @@ def snapshot_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     if bounds is None or bounds["lo"] is None:
         return responses.snapshot_gaps(t.media_registry(), stored, "1970-01-01", "1970-01-01").limit(0)
     return responses.snapshot_gaps(t.media_registry(), stored, str(bounds["lo"]), str(bounds["hi"]))
+
+
+def failed_pulls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored pulls that landed nothing, with the first page that failed."""
+    return pages.failed_pulls(Tables(spark, tables_dir).event_pages())

@@ -73,3 +73,15 @@ def test_media_lookup_picks_the_newest_usable_response(spark):
     details = got[("m1", "details")]
     assert (details.ok, details.name, details.url, details.play_count) == (True, " Title ", None, None)
     assert got[("m2", "stats")].ok is False
+
+
+def test_sample_pulls_split_into_landed_and_failed(spark):
+    from tests.conftest import data_dir
+
+    stored_pages = spark.read.parquet(f"{data_dir('sf0.01')}/event_pages.parquet")
+    outcomes = pages.pull_outcomes(stored_pages).collect()
+    landed = {r.pull_id for r in pages.paged_event_source(stored_pages).select("pull_id").distinct().collect()}
+    failed = {r.pull_id for r in pages.failed_pulls(stored_pages).collect()}
+    assert not landed & failed
+    assert {r.pull_id for r in outcomes} >= landed | failed
+    assert all(r.failed_page is not None for r in outcomes if not r.succeeded)
