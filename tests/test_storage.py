@@ -83,7 +83,7 @@ def test_star_schema_round_trip(spark, scratch):
     assert os.path.isdir(f"{scratch}/star/fact_media_engagement/date=2024-01-01")
 
 
-def test_reference_layout_files_are_scanned(spark, scratch):
+def test_per_video_array_files_are_scanned(spark, scratch):
     root = f"{scratch}/raw"
     files = {
         ("a", "2024-01-01"): [{"event_key": "k1", "visitor_key": "v1", "percent_viewed": 1, "country": "US"}, {"event_key": "k2"}],
