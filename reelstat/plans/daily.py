@@ -4,9 +4,11 @@
    one snapshot per registered video and run day in the snapshot store.
 2. Event landing: every stored pull of a registered video not landed before
    is appended to the raw store; per-video cursors are saved afterwards.
-3. Star-schema build from the whole landed history (earlier landings plus
+3. Validation: rows without a visitor or a readable event time would break
+   the fact's keys, so they go to a quarantine store with their reason.
+4. Star-schema build from the whole validated history (earlier landings plus
    this run's), so replays and late rows resolve by the model's rules.
-4. The 24 quality checks on the staged tables, and publication to the target
+5. The 24 quality checks on the staged tables, and publication to the target
    only when every check passes.
 
 Returns one row per step with the number of rows it produced.
@@ -24,7 +26,7 @@ from reelstat.operators.star import build_star_schema
 from reelstat.plans import ingest
 from reelstat.plans.refresh import DEFAULT_AS_OF, validated_refresh
 from reelstat.schemas import MEDIA_SNAPSHOT, VIEW_EVENT
-from reelstat.sources import snapshot_store
+from reelstat.sources import raw_store, snapshot_store
 from reelstat.sources.tables import Tables
 from reelstat.workspace import run_folder
 
@@ -61,7 +63,10 @@ def daily_run(
     ingest.land_pulls(spark, t.event_pages(), registry, raw, f"{work}/cursors", saved_at)
     new_events = landed_pulls_as_events(ingest.read_landed_pulls(spark, raw))
 
-    events = t.view_events().select(*[f.name for f in VIEW_EVENT.fields]).unionByName(new_events)
+    history = t.view_events().select(*[f.name for f in VIEW_EVENT.fields]).unionByName(new_events)
+    raw_store.validate_and_route(history, f"{work}/clean", f"{work}/quarantine")
+    events = raw_store.read_events(spark, f"{work}/clean")
+    quarantined = raw_store.read_quarantine(spark, f"{work}/quarantine").count()
     snapshots = t.media_snapshots().select(*[f.name for f in MEDIA_SNAPSHOT.fields]).unionByName(new_snapshots)
     result = validated_refresh(spark, build_star_schema(events, snapshots), target, as_of, staging=f"{work}/staging")
 
@@ -71,6 +76,7 @@ def daily_run(
     summary = [
         ("snapshots_landed", new_snapshots.count()),
         ("events_landed", new_events.count()),
+        ("events_quarantined", quarantined),
         ("checks_passed", report["passed"]),
         ("checks_failed", report["failed"]),
         ("published", 1 if result.published else 0),
