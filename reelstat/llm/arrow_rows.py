@@ -8,6 +8,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+ARROW_TYPES = {
+    "long": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "boolean": pa.bool_(),
+    "string": pa.string(),
+    "array<int>": pa.list_(pa.int32()),
+    "array<long>": pa.list_(pa.int64()),
+    "array<string>": pa.list_(pa.string()),
+}
+
 #: Rows turned into Python objects at a time, so that long texts never pile up.
 SLICE_ROWS = 256
 
@@ -18,7 +29,7 @@ def map_rows(table: DataFrame, each: Callable[..., Iterable[tuple]], schema: str
     Rows are converted in small slices and results are passed on slice by
     slice, so memory follows the longest texts, not the partition.
     """
-    names = [part.split()[0] for part in schema.split(", ")]
+    fields = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in (part.split() for part in schema.split(", "))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -26,7 +37,7 @@ def map_rows(table: DataFrame, each: Callable[..., Iterable[tuple]], schema: str
                 part = batch.slice(start, SLICE_ROWS)
                 rows = [new for row in zip(*(column.to_pylist() for column in part.columns)) for new in each(*row)]
                 if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], names)
+                    yield pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(zip(*rows), fields)], schema=fields)
 
     return table.mapInArrow(run, schema)
 

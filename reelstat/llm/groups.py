@@ -7,6 +7,9 @@ pair of rows is lost.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,3 +39,23 @@ def in_block_pairs(rows: DataFrame, key: str, spread: Column, block_rows: int) -
 def grouped_in_tasks(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of equal keys side by side in one task."""
     return rows.repartition(*keys).sortWithinPartitions(*keys)
+
+
+def spanning_links(size: int, near: Callable[[int, np.ndarray], np.ndarray]) -> tuple[list[int], list[int]]:
+    """Links that join rows 0 to size - 1 into the same sets as all their links would.
+
+    ``near(row, others)`` tells which of the others link to the row. Each set
+    of n rows gives n - 1 links.
+    """
+    one, other, left = [], [], np.arange(size)
+    while left.size > 1:
+        reached, left = [left[0]], left[1:]
+        while reached and left.size:
+            at = reached.pop()
+            hit = near(at, left)
+            if hit.any():
+                found, left = left[hit].tolist(), left[~hit]
+                one += [at] * len(found)
+                other += found
+                reached += found
+    return one, other

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from reelstat.llm.arrow_rows import map_rows, sorted_groups
 from reelstat.llm.components import connected_components
-from reelstat.llm.groups import grouped_in_tasks, in_block_pairs
+from reelstat.llm.groups import grouped_in_tasks, in_block_pairs, spanning_links
 from reelstat.llm.scratch import Scratch
 from reelstat.sources.tables import read_table
 
@@ -126,17 +126,10 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         near, far = [], []
         for group in sorted_groups(batches, ["key", "low", "high"]):
             ids, start = group.column("doc_id").to_numpy(), group.column("start")[0].as_py()
-            bits, left = group.column("fingerprint").to_numpy().view(np.uint64), np.arange(len(ids))
-            while left.size > 1:
-                reached, left = [left[0]], left[1:]
-                while reached and left.size:
-                    at = reached.pop()
-                    hit = _chain_holds(bits[at], bits[left], start, max_bits)
-                    if hit.any():
-                        found, left = left[hit], left[~hit]
-                        near += [ids[at]] * len(found)
-                        far += ids[found].tolist()
-                        reached += found.tolist()
+            bits = group.column("fingerprint").to_numpy().view(np.uint64)
+            one, other = spanning_links(len(ids), lambda at, rest: _chain_holds(bits[at], bits[rest], start, max_bits))
+            near += ids[one].tolist()
+            far += ids[other].tolist()
             if len(near) > _CHUNK:
                 yield pa.RecordBatch.from_arrays([pa.array(near, pa.int64()), pa.array(far, pa.int64())], ["a", "b"])
                 near, far = [], []
