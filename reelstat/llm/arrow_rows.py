@@ -20,7 +20,7 @@ ARROW_TYPES = {
 }
 
 #: Rows turned into Python objects at a time, so that long texts never pile up.
-SLICE_ROWS = 256
+SLICE_ROWS = 128
 
 
 def map_rows(table: DataFrame, each: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
@@ -29,13 +29,18 @@ def map_rows(table: DataFrame, each: Callable[..., Iterable[tuple]], schema: str
     Rows are converted in small slices and results are passed on slice by
     slice, so memory follows the longest texts, not the partition.
     """
+    return map_slices(table, lambda rows: (new for row in rows for new in each(*row)), schema)
+
+
+def map_slices(table: DataFrame, each: Callable[[list[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
+    """Like :func:`map_rows`, for work that gains from seeing the rows of a slice together."""
     fields = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in (part.split() for part in schema.split(", "))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(start, SLICE_ROWS)
-                rows = [new for row in zip(*(column.to_pylist() for column in part.columns)) for new in each(*row)]
+                rows = list(each(list(zip(*(column.to_pylist() for column in part.columns)))))
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(zip(*rows), fields)], schema=fields)
 

@@ -13,20 +13,21 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from os.path import commonprefix
 
 import numpy as np
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstat.llm.arrow_rows import map_rows
+from reelstat.llm.arrow_rows import map_slices
+from reelstat.llm.recent import Recent
 from reelstat.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Entries a worker remembers before it starts afresh; this bounds memory only.
-REMEMBERED = 300_000
 
 
 class BytePairs:
@@ -35,39 +36,42 @@ class BytePairs:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.endings = {token[start:] for token in ranks for start in range(len(token))}
+        #: Every ending of a token, with its rank where it is a token itself.
+        self.endings = {token[start:]: -1 for token in ranks for start in range(len(token))} | ranks
         self.longest = max(map(len, ranks))
-        self._neighbours: dict[int, bool] = {}
+        self._alone = Recent(lambda rank: self.merged(self.tokens[rank]) == [rank])
+        self._neighbours = Recent(lambda pair: self.merged(self.tokens[pair >> 32] + self.tokens[pair & 0xFFFFFFFF]) == [pair >> 32, pair & 0xFFFFFFFF])
 
     def merged(self, data: bytes) -> list[int]:
         """The encoding by definition: join the lowest-ranked neighbours until none can be joined."""
-        parts = [bytes([byte]) for byte in data]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(parts[i] + parts[i + 1], len(self.tokens) + 1), i) for i in range(len(parts) - 1))
-            if rank > len(self.tokens):
-                break
+        rank, never = self.ranks.get, len(self.ranks) + 256
+        parts = [data[at : at + 1] for at in range(len(data))]
+        joined = [rank(one + other, never) for one, other in zip(parts, parts[1:])]
+        while joined and (lowest := min(joined)) < never:
+            at = joined.index(lowest)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del joined[at]
+            if at:
+                joined[at - 1] = rank(parts[at - 1] + parts[at], never)
+            if at < len(joined):
+                joined[at] = rank(parts[at] + parts[at + 1], never)
         return [self.ranks[part] for part in parts]
 
     def may_follow(self, left: int, right: int) -> bool:
         """Whether the two tokens may stand next to each other in an encoding."""
-        key = left << 32 | right
-        known = self._neighbours.get(key)
-        if known is None:
-            if len(self._neighbours) >= REMEMBERED:
-                self._neighbours.clear()
-            known = self._neighbours[key] = self.merged(self.tokens[left] + self.tokens[right]) == [left, right]
-        return known
+        return self._neighbours[left << 32 | right]
 
     def _last_token(self, data: bytes, end: int, last: list[int]) -> int:
-        found, start = -1, end - 1
-        while start >= 0 and data[start:end] in self.endings:
-            rank = self.ranks.get(data[start:end])
-            if rank is not None and (self.may_follow(last[start - 1], rank) if start else self.merged(data[:end]) == [rank]):
-                found = rank
-                break
+        """The one token that can end the prefix of this length, given those of shorter prefixes."""
+        tokens, start = [], end - 1
+        while start >= 0 and (rank := self.endings.get(data[start:end])) is not None:
+            if rank >= 0:
+                tokens.append((start, rank))
             start -= 1
-        return found
+        for start, rank in reversed(tokens):
+            if self._neighbours[last[start - 1] << 32 | rank] if start else self._alone[rank]:
+                return rank
+        raise ValueError("the ranks lack a token for a single byte")
 
     def extend(self, last: list[int], data: bytes) -> list[int]:
         """The last tokens of all prefixes of ``data``, given those of its first ``len(last)`` ones."""
@@ -109,25 +113,50 @@ class BytePairs:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-class TextEncoder(dict):
-    """Encodes texts split by the pattern; remembers the ids of recent matches as packed integers."""
+class TextEncoder:
+    """Encodes texts split by the pattern, and remembers the ids of recent words as packed integers.
+
+    No match of the pattern runs on over a single space between other
+    characters, so texts are cut there first, which is much faster. Texts in
+    which a space has white space next to it are split by the pattern alone.
+    """
 
     def __init__(self, pairs: BytePairs):
-        super().__init__()
         self.pairs = pairs
         self.split = regex.compile(SPLIT_PATTERN).findall
-
-    def __missing__(self, match: str) -> bytes:
-        packed = np.array(self.pairs.encode(match.encode()), "<u4").tobytes()
-        if len(match) <= 64:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[match] = packed
-        return packed
-
-    def packed_ids(self, text: str) -> bytes:
-        """The ids of a text as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self.__getitem__, self.split(text)))
+        self.irregular = re.compile(r" \s|\s |^ | $").search
+        self.packed = Recent(self._pack)
+
+    def _pack(self, word: str) -> bytes:
+        matches = self.split(word)
+        if len(matches) > 1:
+            return b"".join(map(self.packed.__getitem__, matches))
+        return np.array(self.pairs.encode(word.encode()), "<u4").tobytes()
+
+    def words(self, text: str) -> list[str]:
+        if not text:
+            return []
+        regular = "\0" not in text and not self.irregular(text)
+        return text.replace(" ", "\0 ").split("\0") if regular else self.split(text)
+
+    def packed_ids(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers.
+
+        New words are encoded in alphabetical order, each going on from the
+        prefix that it shares with the one before.
+        """
+        texts = list(texts)
+        new = self.packed.unknown({word for text in texts for word in self.words(text)})
+        matches = self.packed.unknown({match for word in new for match in self.split(word)})
+        before, last = b"", []
+        for match in sorted(match.encode() for match in matches):
+            last = self.pairs.extend(last[: len(commonprefix((before, match)))], match)
+            whole = self.pairs.ranks.get(match)
+            ids = self.pairs.ids(last) if whole is None else [whole]
+            self.packed.add(match.decode(), np.array(ids, "<u4").tobytes())
+            before = match
+        for text in texts:
+            yield b"".join(map(self.packed.__getitem__, self.words(text)))
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -145,10 +174,11 @@ def text_encoder(path: str) -> TextEncoder:
 def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
     """``doc_id, ids`` for every document; null and empty texts have no ids."""
 
-    def each(doc_id: int, text: str | None) -> Iterable[tuple]:
-        yield doc_id, np.frombuffer(text_encoder(rank_file).packed_ids(text or ""), "<i4")
+    def each(rows: list[tuple]) -> Iterable[tuple]:
+        packed = text_encoder(rank_file).packed_ids(text or "" for _, text in rows)
+        return ((doc_id, np.frombuffer(ids, "<i4")) for (doc_id, _), ids in zip(rows, packed))
 
-    return map_rows(docs.select("doc_id", "text"), each, "doc_id long, ids array<int>")
+    return map_slices(docs.select("doc_id", "text"), each, "doc_id long, ids array<int>")
 
 
 def round_trip(docs: DataFrame, rank_file: str) -> DataFrame:
@@ -157,13 +187,13 @@ def round_trip(docs: DataFrame, rank_file: str) -> DataFrame:
     Digests are taken where the ids are made, so ids never leave the task.
     """
 
-    def each(doc_id: int, text: str | None) -> Iterable[tuple]:
+    def each(rows: list[tuple]) -> Iterable[tuple]:
         encoder = text_encoder(rank_file)
-        packed = encoder.packed_ids(text or "")
-        decoded = encoder.pairs.decode(np.frombuffer(packed, "<u4").tolist())
-        yield doc_id, len(packed) // 4, hashlib.sha256(packed).hexdigest(), hashlib.sha256(decoded).hexdigest()
+        for (doc_id, _), packed in zip(rows, encoder.packed_ids(text or "" for _, text in rows)):
+            decoded = encoder.pairs.decode(np.frombuffer(packed, "<u4").tolist())
+            yield doc_id, len(packed) // 4, hashlib.sha256(packed).hexdigest(), hashlib.sha256(decoded).hexdigest()
 
-    return map_rows(docs.select("doc_id", "text"), each, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return map_slices(docs.select("doc_id", "text"), each, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reelstat.llm.arrow_rows import SLICE_ROWS
+from reelstat.llm.recent import Recent
 from reelstat.llm.scratch import Scratch
 from reelstat.sources.tables import read_table
 
@@ -33,26 +34,25 @@ SEQUENCE_TOKENS = 2048
 STEPS = 64
 PATTERN_DOCUMENTS = 4
 END_ID = 0
-#: Words a worker remembers before it starts afresh; this bounds memory only.
-REMEMBERED = 300_000
 
 
-class _Words(dict):
-    """Packed ids of the words seen so far. Tokens never span white space, so words encode alone."""
+class _Words:
+    """Packed ids of recent words. Tokens never span white space, so words encode alone."""
 
     def __init__(self, path: str):
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.packed = Recent(lambda word: self._encoded([word])[0])
+
+    def _encoded(self, words: list[str]) -> list[bytes]:
+        return [np.array(found.ids, "<u4").tobytes() for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     def packed_ids(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
-        if len(self) >= REMEMBERED:
-            self.clear()
-        new = [word for word in set(words) if word not in self]
-        for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = np.array(encoding.ids, "<u4").tobytes()
-        return b"".join(map(self.__getitem__, words))
+        new = self.packed.unknown(set(words))
+        for word, ids in zip(new, self._encoded(new)):
+            self.packed.add(word, ids)
+        return b"".join(map(self.packed.__getitem__, words))
 
 
 @lru_cache(maxsize=2)
