@@ -28,6 +28,7 @@ from reelstat.plans.refresh import DEFAULT_AS_OF, validated_refresh
 from reelstat.schemas import MEDIA_SNAPSHOT, VIEW_EVENT
 from reelstat.sources import raw_store, snapshot_store
 from reelstat.sources.tables import Tables
+from reelstat.sources.versioned import new_version_name
 from reelstat.workspace import run_folder
 
 RUN_SUMMARY = T.StructType([T.StructField("step", T.StringType()), T.StructField("rows", T.LongType())])
@@ -59,16 +60,19 @@ def daily_run(
     ingest.land_snapshots(registry, t.media_responses(), snapshots_store)
     new_snapshots = snapshot_store.read_snapshots(spark, snapshots_store)
 
+    # What a run derives goes to folders of its own, so a rerun adds nothing twice
+    # and a blocked run leaves nothing in the way.
+    derived = f"{work}/runs/{new_version_name()}"
     raw = f"{work}/raw"
     ingest.land_pulls(spark, t.event_pages(), registry, raw, f"{work}/cursors", saved_at)
     new_events = landed_pulls_as_events(ingest.read_landed_pulls(spark, raw))
 
     history = t.view_events().select(*[f.name for f in VIEW_EVENT.fields]).unionByName(new_events)
-    raw_store.validate_and_route(history, f"{work}/clean", f"{work}/quarantine")
-    events = raw_store.read_events(spark, f"{work}/clean")
-    quarantined = raw_store.read_quarantine(spark, f"{work}/quarantine").count()
+    raw_store.validate_and_route(history, f"{derived}/clean", f"{derived}/quarantine")
+    events = raw_store.read_events(spark, f"{derived}/clean")
+    quarantined = raw_store.read_quarantine(spark, f"{derived}/quarantine").count()
     snapshots = t.media_snapshots().select(*[f.name for f in MEDIA_SNAPSHOT.fields]).unionByName(new_snapshots)
-    result = validated_refresh(spark, build_star_schema(events, snapshots), target, as_of, staging=f"{work}/staging")
+    result = validated_refresh(spark, build_star_schema(events, snapshots), target, as_of, staging=f"{derived}/staging")
 
     report = result.report.agg(
         F.count_if("passed").alias("passed"), F.count_if(~F.col("passed")).alias("failed")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.operators.star import StarSchema, build_star_schema
-from reelstat.schemas import DIM_MEDIA_COLUMNS, FACT_KEYS, STAR_TABLE_COUNTS
+from reelstat.schemas import DIM_MEDIA_COLUMNS, DIM_VISITOR, FACT, FACT_KEYS, SNAPSHOT_FIELDS, STAR_TABLE_COUNTS
 from reelstat.sources import cursors, versioned
 from reelstat.sources.tables import Tables
 from reelstat.operators import model
@@ -49,9 +49,9 @@ def write_star_schema(star: StarSchema, folder: str, mode: str = "overwrite") ->
 def read_star_schema(spark: SparkSession, folder: str) -> StarSchema:
     """The three tables of a star-schema folder, columns in their defined order."""
     return StarSchema(
-        dim_media=spark.read.parquet(f"{folder}/dim_media").select(*DIM_MEDIA_COLUMNS),
-        dim_visitor=spark.read.parquet(f"{folder}/dim_visitor").select("visitor_id", "ip_address", "country"),
-        fact=spark.read.parquet(f"{folder}/fact_media_engagement").select(*FACT_COLUMNS),
+        dim_media=spark.read.schema(SNAPSHOT_FIELDS).parquet(f"{folder}/dim_media").select(*DIM_MEDIA_COLUMNS),
+        dim_visitor=spark.read.schema(DIM_VISITOR).parquet(f"{folder}/dim_visitor").select("visitor_id", "ip_address", "country"),
+        fact=spark.read.schema(FACT).parquet(f"{folder}/fact_media_engagement").select(*FACT_COLUMNS),
     )
 
 

@@ -101,6 +101,13 @@ FACT = T.StructType(
     ]
 )
 
+DAILY_COUNT = T.StructType(
+    [
+        T.StructField("date", T.DateType()),
+        T.StructField("media_id", T.StringType()),
+        T.StructField("events", T.LongType()),
+    ]
+)
 FACT_KEYS = ["media_id", "visitor_id", "date"]
 
 QUALITY_REPORT = T.StructType(

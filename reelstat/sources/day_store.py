@@ -1,0 +1,57 @@
+"""Tables stored by day whose days are replaced without ever being overwritten.
+
+Each write puts the new content of some days into folders of its own,
+``data/version=<v>/date=<d>``, and then commits a list that names the current
+version of every day. The list appears in one step, after all of its data, and
+no folder that an earlier list names is touched. A job may therefore stop at
+any point: readers keep seeing the last committed days, and running the same
+write again gives the same table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from reelstat.sources import fs
+from reelstat.sources.versioned import new_version_name
+
+NO_DAY = "date=__HIVE_DEFAULT_PARTITION__"
+
+
+def current_days(spark: SparkSession, store: str) -> dict[str, str]:
+    """The current version of each day's folder (``date=<d>``); empty before the first commit."""
+    commits = [name for name in fs.list_dirs(spark, f"{store}/commits") if name.startswith("v-")]
+    if not commits:
+        return {}
+    return dict(line.split("\t") for line in fs.read_text(spark, f"{store}/commits/{commits[-1]}/days").splitlines())
+
+
+def read_days(spark: SparkSession, store: str, schema: T.StructType, days: list | None = None) -> DataFrame:
+    """The stored rows, or those of the given days (dates, or None for rows without one)."""
+    current = current_days(spark, store)
+    if days is not None:
+        wanted = {NO_DAY if day is None else f"date={day}" for day in days}
+        current = {day: version for day, version in current.items() if day in wanted}
+    if not current:
+        return spark.createDataFrame([], schema)
+    paths = [f"{store}/data/version={version}/{day}" for day, version in sorted(current.items())]
+    rows = spark.read.schema(schema).option("basePath", f"{store}/data").parquet(*paths)
+    return rows.select(*schema.fieldNames())
+
+
+def write_days(store: str, rows: DataFrame) -> str:
+    """Write the whole new content of every day in ``rows``; it stays invisible until committed."""
+    version = new_version_name()
+    rows.hint("rebalance", "date").write.partitionBy("date").parquet(f"{store}/data/version={version}")
+    return version
+
+
+def commit_days(spark: SparkSession, store: str, version: str) -> list[str]:
+    """Make a written version current for the days it holds; returns their folder names."""
+    written = [name for name in fs.list_dirs(spark, f"{store}/data/version={version}") if name.startswith("date=")]
+    days = current_days(spark, store) | dict.fromkeys(written, version)
+    pending = f"{store}/commits/pending-{version}"
+    fs.write_text(spark, f"{pending}/days", "".join(f"{day}\t{at}\n" for day, at in sorted(days.items())))
+    fs.rename(spark, pending, f"{store}/commits/{version}")
+    return written

@@ -58,11 +58,12 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    """Move a folder within one file system; False when the move is not possible."""
-    fs, s = _fs(spark, src)
-    _, d = _fs(spark, dst)
-    fs.mkdirs(d.getParent())
-    try:
-        return bool(fs.rename(s, d))
-    except Exception:
+    """Move a folder within one file system; False between two, where it must be copied. Errors are raised."""
+    here, s = _fs(spark, src)
+    there, d = _fs(spark, dst)
+    if not here.getUri().equals(there.getUri()):
         return False
+    there.mkdirs(d.getParent())
+    if not here.rename(s, d):
+        raise OSError(f"could not move {src} to {dst}")
+    return True

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +25,12 @@ from reelstat.sources import fs
 _FOLDER_PATTERN = r"/([^/]+)/date=([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+$"
 
 
+def _folder_name(encoded: Column) -> Column:
+    """A folder's name as written: file paths are URI-encoded, over Spark's own escapes of special characters."""
+    decoded = lambda text: F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+    return decoded(decoded(encoded))
+
+
 def _payload(schema: T.StructType, drop: Sequence[str]) -> T.StructType:
     return T.StructType([f for f in schema.fields if f.name not in drop])
 
@@ -41,7 +47,7 @@ def _scan(spark: SparkSession, root: str, payload: T.StructType) -> DataFrame |
     path = F.col("_metadata.file_path")
     return df.select(
         "*",
-        F.regexp_extract(path, _FOLDER_PATTERN, 1).alias("_folder_id"),
+        _folder_name(F.regexp_extract(path, _FOLDER_PATTERN, 1)).alias("_folder_id"),
         F.to_date(F.regexp_extract(path, _FOLDER_PATTERN, 2)).alias("_folder_day"),
     )
 

@@ -106,7 +106,8 @@ def paged_event_source(pages: DataFrame) -> DataFrame:
     contents = page_contents(pages)
     outcomes = pull_outcomes(pages, contents).where(F.col("succeeded")).select("pull_id", "end_page")
     kept = contents.join(outcomes, "pull_id").where(F.col("page") < F.col("end_page"))
-    elements = kept.select(
+    # An object is no page of events, though it would parse as an array of one.
+    elements = kept.where(F.json_array_length("body").isNotNull()).select(
         "pull_id",
         "media_id",
         "run_date",

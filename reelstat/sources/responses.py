@@ -113,7 +113,7 @@ def snapshot_gaps(registry: DataFrame, responses: DataFrame, first_run: str, las
     """
     run_days = responses.select("run_date").distinct()
     start = F.greatest(utc_date(F.col("registered_at")), F.lit(first_run).cast("date"))
-    candidates = registry.select(
+    candidates = registry.where(start <= F.lit(last_run).cast("date")).select(
         "media_id",
         "channel",
         F.explode(F.sequence(start, F.lit(last_run).cast("date"))).alias("run_date"),
