@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstat.operators import approx, metrics, model, monitoring, quality
+from reelstat.operators import approx, metrics, model, monitoring, quality, trends
 from reelstat.operators.star import StarSchema, build_star_schema
 from reelstat.sources import cursors
 from reelstat.sources.tables import Tables
@@ -92,6 +92,24 @@ def new_vs_returning_visitors(spark: SparkSession, tables_dir: str) -> DataFrame
     return metrics.new_vs_returning_visitors(fact_media_engagement(spark, tables_dir))
 
 
+def weekly_channel_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = _star(spark, tables_dir)
+    return trends.weekly_channel_engagement(s.fact, s.dim_media)
+
+
+def visitor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.visitor_retention(fact_media_engagement(spark, tables_dir))
+
+
+def channel_audience_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = _star(spark, tables_dir)
+    return trends.channel_audience_overlap(s.fact, s.dim_media)
+
+
+def title_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.title_changes(model.snapshot_history(Tables(spark, tables_dir).media_snapshots()))
+
+
 def country_engagement_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = _star(spark, tables_dir)
     return metrics.country_engagement_by_channel(s.fact, s.dim_visitor, s.dim_media)

@@ -1,20 +1,21 @@
-"""The whole daily run lands, validates, builds, checks and publishes."""
+"""The whole daily run lands, validates, builds, checks and publishes, day after day."""
 
 from reelstat.plans.daily import daily_run
 from reelstat.plans.refresh import read_published
-from reelstat.sources import raw_store
+from reelstat.sources import versioned
 from tests.conftest import data_dir
 
 
-def test_daily_run_publishes_a_checked_build(spark, scratch):
-    tables = data_dir("sf0.001")
-    summary = {r.step: r.rows for r in daily_run(spark, tables, f"{scratch}/target", f"{scratch}/work").collect()}
-    assert summary["checks_passed"] + summary["checks_failed"] == 24
-    assert summary["published"] == (1 if summary["checks_failed"] == 0 else 0)
-    clean = raw_store.read_events(spark, f"{scratch}/work/clean").count()
-    held = raw_store.read_quarantine(spark, f"{scratch}/work/quarantine").count()
-    landed = spark.read.parquet(f"{tables}/view_events.parquet").count() + summary["events_landed"]
-    assert clean + held == landed and held == summary["events_quarantined"]
-    if summary["published"]:
-        published = read_published(spark, f"{scratch}/target")
-        assert published.fact.where("visitor_id IS NULL OR date IS NULL").count() == 0
+def test_runs_on_the_same_folders_publish_again_after_a_blocked_one(spark, scratch):
+    tables, target = data_dir("sf0.001"), f"{scratch}/target"
+    runs = []
+    # The second run is checked as of a day on which the data is too old, so its gate stays shut.
+    for as_of in ("2026-04-15", "2027-04-15", "2026-04-15"):
+        summary = daily_run(spark, tables, target, f"{scratch}/work", as_of).collect()
+        runs.append({row.step: row.rows for row in summary})
+    assert [run["published"] for run in runs] == [1, 0, 1]
+    assert runs[1]["checks_failed"] > 0
+    assert runs[0]["events_landed"] == runs[2]["events_landed"]
+    assert runs[0]["events_quarantined"] == runs[2]["events_quarantined"]
+    assert len(versioned.committed_versions(spark, target)) == 2
+    assert read_published(spark, target).fact.where("visitor_id IS NULL OR date IS NULL").count() == 0

@@ -85,3 +85,15 @@ def test_sample_pulls_split_into_landed_and_failed(spark):
     assert not landed & failed
     assert {r.pull_id for r in outcomes} >= landed | failed
     assert all(r.failed_page is not None for r in outcomes if not r.succeeded)
+
+
+def test_a_body_that_is_an_object_gives_no_events(spark):
+    df = stored(spark, [(1, 1, 1, 200, '{"error": "x"}'), (1, 2, 1, 200, "[]")])
+    assert pages.paged_event_source(df).count() == 0
+
+
+def test_a_video_registered_after_the_last_run_has_no_gap(spark):
+    registry = spark.createDataFrame([("m1", "Tube", dt.datetime(2026, 5, 1))], "media_id string, channel string, registered_at timestamp")
+    schema = "fetch_id bigint, media_id string, endpoint string, run_date date, requested_at timestamp, status int, body string"
+    fetched = spark.createDataFrame([(1, "m2", "stats", RUN, AT, 200, "{}")], schema)
+    assert responses.snapshot_gaps(registry, fetched, str(RUN), str(RUN)).count() == 0
