@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -45,7 +46,7 @@ class _Words:
         self.packed = Recent(lambda word: self._encoded([word])[0])
 
     def _encoded(self, words: list[str]) -> list[bytes]:
-        return [np.array(found.ids, "<u4").tobytes() for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return [array("I", found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     def packed_ids(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")

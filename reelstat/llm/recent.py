@@ -12,7 +12,7 @@ class Recent(dict):
     limit they become the older ones, and older ones move up when used.
     """
 
-    def __init__(self, make: Callable[[Hashable], object], limit: int = 200_000):
+    def __init__(self, make: Callable[[Hashable], object], limit: int = 600_000):
         super().__init__()
         self.make, self.limit, self.older = make, limit, {}
 
