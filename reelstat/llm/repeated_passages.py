@@ -119,6 +119,8 @@ def repeated_passages(docs: DataFrame, scratch: Scratch) -> DataFrame:
         .where("suffixes > 1")
         .select("beginning", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"))
     )
+    # Written first: Spark splits a very frequent beginning only in a join of tables that it shuffles for the join alone.
+    firsts = scratch.store(firsts, "firsts")
     matches = (
         suffixes.join(firsts, "beginning")
         .where("doc_id <> first_doc_id")
