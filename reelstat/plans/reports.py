@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstat.operators import approx, metrics, model, monitoring, quality, trends
+from reelstat.operators import approx, campaigns, media_history, metrics, model, monitoring, quality, trends
 from reelstat.operators.star import StarSchema, build_star_schema
 from reelstat.sources import cursors
 from reelstat.sources.tables import Tables
@@ -110,6 +110,14 @@ def title_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.title_changes(model.snapshot_history(Tables(spark, tables_dir).media_snapshots()))
 
 
+def campaign_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return campaigns.campaign_engagement(Tables(spark, tables_dir).view_events())
+
+
+def dim_media_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return media_history.dim_media_history(model.snapshot_history(Tables(spark, tables_dir).media_snapshots()))
+
+
 def country_engagement_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = _star(spark, tables_dir)
     return metrics.country_engagement_by_channel(s.fact, s.dim_visitor, s.dim_media)
