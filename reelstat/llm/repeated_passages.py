@@ -6,6 +6,10 @@ smallest hash. Two documents that share a long passage choose the same positions
 in it, so their suffixes meet in the sorted order, where equal beginnings lie
 side by side. Each suffix is compared with the first one that begins like it,
 and the match is extended to the left and right, character by character.
+
+Suffixes that begin alike may go on differently, and then two later ones can
+share a passage that the first one lacks. What the first comparison leaves open
+around a suffix is therefore compared once more, by its hashed word windows.
 """
 
 from __future__ import annotations
@@ -14,7 +18,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstat.llm.arrow_rows import map_rows
@@ -90,17 +95,46 @@ def sparse_suffixes(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, beginning long, start int, reach_left int, reach_right int")
 
 
-def equal_runs(one: str, other: str) -> Iterator[tuple[int, int]]:
+def equal_runs(one: str, other: str) -> list[tuple[int, int]]:
     """Runs of whole words, MIN_WORDS or more, in which two texts agree place by place."""
     size = min(len(one), len(other))
-    mine, codes = _codes(one), _codes(one[:size])
-    same = np.concatenate([[False], codes == _codes(other[:size]), [False]])
+    mine, theirs = _codes(one), _codes(other)
+    same = np.concatenate([[False], mine[:size] == theirs[:size], [False]])
     edges = np.flatnonzero(same[1:] != same[:-1])
-    starts, ends = _word_bounds(mine)
+    # A word counts only where it is whole in both texts.
+    starts, ends = (np.intersect1d(*bounds, assume_unique=True) for bounds in zip(_word_bounds(mine), _word_bounds(theirs)))
+    runs = []
     for start, end in zip(edges[::2], edges[1::2]):
-        first, last = np.searchsorted(starts, start), np.searchsorted(ends, end, "right") - 1
-        if last - first + 1 >= MIN_WORDS:
-            yield int(starts[first]), int(ends[last])
+        inside = starts[np.searchsorted(starts, start) : np.searchsorted(starts, end)]
+        closed = ends[np.searchsorted(ends, start, "right") : np.searchsorted(ends, end, "right")]
+        closed = closed[closed > inside[0]] if inside.size else closed[:0]
+        if closed.size >= MIN_WORDS:
+            runs.append((int(inside[0]), int(closed[-1])))
+    return runs
+
+
+def open_windows(text: str, runs: list[tuple[int, int]]) -> Iterator[tuple[int, int, int]]:
+    """Start, end and hash of every MIN_WORDS words in a row that lie in none of the runs."""
+    starts, ends = _word_bounds(_codes(text))
+    firsts, lasts = starts[: max(0, len(starts) - MIN_WORDS + 1)], ends[MIN_WORDS - 1 :]
+    apart = np.ones(len(firsts), bool)
+    for start, end in runs:
+        apart &= (firsts < start) | (lasts > end)
+    for start, end in zip(firsts[apart].tolist(), lasts[apart].tolist()):
+        yield start, end, xxhash.xxh64_intdigest(text[start:end].encode()) - (1 << 63)
+
+
+def _joined(spans: DataFrame, keys: list[str], start: str, end: str, *more: Column) -> DataFrame:
+    """Spans that overlap or touch as one; ``keys`` name the document, so that no group outgrows a text."""
+    order = Window.partitionBy(*keys).orderBy(start, end)
+    apart = F.col(start) > F.coalesce(F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
+    return (
+        spans.withColumn("_apart", apart.cast("int"))
+        .withColumn("_span", F.sum("_apart").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*keys, "_span")
+        .agg(F.min(start).alias(start), F.max(end).alias(end), *more)
+        .drop("_span")
+    )
 
 
 def repeated_passages(docs: DataFrame, scratch: Scratch) -> DataFrame:
@@ -110,7 +144,8 @@ def repeated_passages(docs: DataFrame, scratch: Scratch) -> DataFrame:
     passages are joined. What repeats only within one document stays out, as do
     null texts and texts of fewer than MIN_WORDS words. Other columns than
     ``doc_id`` and ``text`` are not read. A passage shared by n documents gives
-    n - 1 comparisons, each between pieces cut to the reach of the match.
+    n - 1 comparisons, each between pieces cut to the reach of the match. Every
+    passage is found, whichever documents share it.
     """
     suffixes = scratch.store(sparse_suffixes(docs), "suffixes")
     firsts = (
@@ -123,33 +158,37 @@ def repeated_passages(docs: DataFrame, scratch: Scratch) -> DataFrame:
     firsts = scratch.store(firsts, "firsts")
     matches = (
         suffixes.join(firsts, "beginning")
-        .where("doc_id <> first_doc_id")
-        .groupBy("doc_id", "first_doc_id", (F.col("start") - F.col("first_start")).alias("shift"))
-        .agg(F.min("reach_left").alias("low"), F.max("reach_right").alias("high"))
-        .withColumn("low", F.greatest("low", "shift"))
+        .where("doc_id <> first_doc_id or start <> first_start")
+        .select("doc_id", "first_doc_id", (F.col("start") - F.col("first_start")).alias("shift"), "reach_left", "reach_right")
+    )
+    matches = _joined(matches, ["doc_id", "first_doc_id", "shift"], "reach_left", "reach_right").select(
+        "doc_id", "first_doc_id", "shift", F.greatest("reach_left", "shift").alias("low"), F.col("reach_right").alias("high")
     )
     matches = scratch.store(matches, "matches")
+    # Each piece takes the characters next to it along, which tell whether its outer words are whole.
+    piece = "substring(concat(' ', {0}), {1} + 1, high - low + 2)"
     first_texts = docs.select(F.col("doc_id").alias("first_doc_id"), F.col("text").alias("first_text"))
     pieces = matches.join(first_texts, "first_doc_id").select(
-        "doc_id", "first_doc_id", "low", "high", F.expr("substring(first_text, low - shift + 1, high - low)").alias("theirs")
+        "doc_id", "first_doc_id", "low", "high", F.expr(piece.format("first_text", "low - shift")).alias("theirs")
     )
     pieces = pieces.join(docs.select("doc_id", "text"), "doc_id").select(
-        "doc_id", "first_doc_id", "low", F.expr("substring(text, low + 1, high - low)").alias("ours"), "theirs"
+        "doc_id", "first_doc_id", "low", F.expr(piece.format("text", "low")).alias("ours"), "theirs"
     )
 
     def each(doc_id: int, first_doc_id: int, low: int, ours: str, theirs: str) -> Iterable[tuple]:
-        return ((doc_id, first_doc_id, low + start, low + end) for start, end in equal_runs(ours, theirs))
-
-    runs = map_rows(pieces, each, "doc_id long, first_doc_id long, start int, end int")
-    order = Window.partitionBy("doc_id").orderBy("start", "end")
-    apart = F.col("start") > F.coalesce(F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
-    return (
-        runs.withColumn("apart", apart.cast("int"))
-        .withColumn("passage", F.sum("apart").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("doc_id", "passage")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_doc_id").alias("first_doc_id"))
-        .drop("passage")
-    )
+        runs = equal_runs(ours, theirs)
+        if doc_id != first_doc_id:
+            yield from ((doc_id, first_doc_id, low - 1 + start, low - 1 + end, None) for start, end in runs)
+        yield from ((doc_id, None, low - 1 + start, low - 1 + end, window) for start, end, window in open_windows(ours, runs))
+
+    compared = scratch.store(map_rows(pieces, each, "doc_id long, first_doc_id long, start int, end int, window long"), "compared")
+    windows = compared.where("window is not null").drop("first_doc_id")
+    shared = windows.groupBy("window").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last")).where("first_doc_id < last")
+    shared = scratch.store(shared.drop("last"), "shared")
+    later = windows.join(shared, "window").where("doc_id > first_doc_id")
+    columns = ["doc_id", "first_doc_id", "start", "end"]
+    runs = compared.where("window is null").select(columns).unionByName(later.select(columns))
+    return _joined(runs, ["doc_id"], "start", "end", F.min("first_doc_id").alias("first_doc_id"))
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

@@ -115,6 +115,10 @@ def test_repeated_passages_equal_brute_force(spark):
     rng = random.Random(7)
     shared = [words(rng, number) for number in (49, 50, 60, 130)]
     texts = list(ODD_TEXTS) + [f"{words(rng, 40)} {passage}\n{words(rng, 80)}" for passage in shared for _ in range(3)] + [words(rng, 120)] * 2
+    # Passages around the same 25 words that only later documents share, also within one document, and one with cut outer words.
+    middle, tails = words(rng, 25), [words(rng, 40) for _ in range(3)]
+    texts += [f"{middle} {tails[0]}", f"{middle} {tails[1]} {middle} {tails[2]}", f"{middle} {tails[1]}", f"{tails[0]} {middle}", f"{middle} {tails[2]}"]
+    texts += [f"{tails[0]} {middle} {tails[1]}", f"un{shared[1]}", f"{words(rng, 3)} {shared[1]}s"]
     docs = documents(spark, texts)
     found = repeated_passages.repeated_passages(docs, Scratch(spark, "test"))
     covered = {(row["doc_id"], at) for row in found.collect() for at in range(row["start"], row["end"])}
