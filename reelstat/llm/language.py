@@ -9,7 +9,7 @@ largest cosine with it.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +17,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.llm.arrow_rows import map_rows
 from reelstat.sources.tables import read_table
 
 DIMENSIONS = 512
@@ -118,6 +117,22 @@ def learn_profiles(labelled: DataFrame, train_rows: int = TRAIN_ROWS) -> Profile
     return Profiles(languages, vectors / np.maximum(np.linalg.norm(vectors, axis=1), 1)[:, None])
 
 
+def language_of(text: Column, profiles: Profiles) -> Column:
+    """``lang_pred`` and ``score`` of a text as one struct; see :func:`identify`."""
+
+    def predict(texts: pa.Array) -> pa.Array:
+        found, scores = [], []
+        for text in texts:
+            vector = text_vector(text.as_py()) if profiles.languages else None
+            cosines = np.zeros(1) if vector is None else profiles.vectors @ vector
+            found.append(UNDETERMINED if vector is None else profiles.languages[int(cosines.argmax())])
+            scores.append(float(min(1.0, max(0.0, cosines.max()))))
+        return pa.StructArray.from_arrays([pa.array(found, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
+
+    # Spark may evaluate a deterministic function again for every later use of its result.
+    return F.arrow_udf(predict, "lang_pred string, score double").asNondeterministic()(text)
+
+
 def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
     """``doc_id, lang_pred, score`` for every document, from its whole text alone.
 
@@ -126,16 +141,7 @@ def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
     are ``und`` with score 0. Equal cosines go to the first language in
     alphabetical order.
     """
-
-    def each(doc_id: int, text: str | None) -> Iterable[tuple]:
-        vector = text_vector(text) if profiles.languages else None
-        if vector is None:
-            yield doc_id, UNDETERMINED, 0.0
-        else:
-            cosines = profiles.vectors @ vector
-            yield doc_id, profiles.languages[int(cosines.argmax())], float(min(1.0, max(0.0, cosines.max())))
-
-    return map_rows(docs.select("doc_id", "text"), each, "doc_id long, lang_pred string, score double")
+    return docs.select("doc_id", language_of(F.col("text"), profiles).alias("found")).select("doc_id", "found.*")
 
 
 def held_out() -> Column:

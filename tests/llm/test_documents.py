@@ -177,3 +177,11 @@ def test_secrets_are_found_and_hidden(spark):
     assert all(clean[number]["text"] == text.replace(secret, "[secret]") for number, (text, secret) in enumerate(zip(texts, hidden)))
     assert all(clean[number]["text"] == texts[number] for number in range(40, len(texts)))
     assert secrets.scan(docs.where(F.lit(False))).count() == 0
+
+
+def test_language_predictions_stay_with_their_rows(spark):
+    docs = documents(spark, ["aba aba aba", "xyx xyx xyx"], ["aa", "bb"])
+    profiles = language.learn_profiles(docs)
+    repeated = docs.unionByName(docs).unionByName(docs.withColumn("text", F.lit("123")))
+    found = repeated.withColumn("found", language.language_of(F.col("text"), profiles)).where("found.lang_pred <> 'und'")
+    assert sorted((row["doc_id"], row["found"]["lang_pred"]) for row in found.collect()) == [(0, "aa"), (0, "aa"), (1, "bb"), (1, "bb")]
