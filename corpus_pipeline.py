@@ -20,9 +20,9 @@ from reelstat.sources.tables import read_table
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any language; documents that lack a label get the predicted one."""
     profiles = language.learn_profiles(docs.where(~language.held_out()))
-    known = language.identify(docs, profiles).where(F.col("lang_pred") != language.UNDETERMINED)
-    labelled = docs.join(known.select(F.col("doc_id").alias("_id"), "lang_pred"), F.col("doc_id") == F.col("_id"))
-    return labelled.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    known = docs.withColumn("_found", language.language_of(F.col("text"), profiles))
+    known = known.where(F.col("_found.lang_pred") != language.UNDETERMINED)
+    return known.withColumn("lang", F.coalesce("lang", "_found.lang_pred")).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
