@@ -47,10 +47,10 @@ def _word_bounds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def kept_suffixes(text: str | None) -> np.ndarray:
-    """A row for each kept suffix: hash of its first words, its start, and how far a match around it can reach.
+    """A row for each kept suffix: hash of its first words, its start, and where its windows start and end.
 
-    Between two kept suffixes of a shared passage lies at most a window, so a
-    match goes on for less than a window beyond its first and last one.
+    Every MIN_WORDS words in a row belong to the one suffix that they kept, and
+    a copy of them keeps the same one.
     """
     codes = _codes(text or "")
     starts, ends = _word_bounds(codes)
@@ -69,9 +69,8 @@ def kept_suffixes(text: str | None) -> np.ndarray:
     hashes ^= hashes >> np.uint64(29)
     hashes *= np.uint64(_MIXER)
     windows = np.lib.stride_tricks.sliding_window_view(hashes, WINDOW)
-    kept = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    left = starts[np.maximum(kept - WINDOW, 0)]
-    right = ends[np.minimum(kept + SORT_WORDS - 1 + WINDOW, len(ends) - 1)]
+    kept, first, count = np.unique(windows.argmin(axis=1) + np.arange(len(windows)), return_index=True, return_counts=True)
+    left, right = starts[first], ends[first + count - 1 + MIN_WORDS - 1]
     return np.stack([hashes[kept].view(np.int64), starts[kept], left, right])
 
 
@@ -98,13 +97,18 @@ def sparse_suffixes(docs: DataFrame) -> DataFrame:
 def equal_runs(one: str, other: str) -> list[tuple[int, int]]:
     """Runs of whole words, MIN_WORDS or more, in which two texts agree place by place."""
     size = min(len(one), len(other))
-    mine, theirs = _codes(one), _codes(other)
-    same = np.concatenate([[False], mine[:size] == theirs[:size], [False]])
-    edges = np.flatnonzero(same[1:] != same[:-1])
+    mine, theirs = _codes(one)[:size], _codes(other)[:size]
+    edges = np.flatnonzero(np.diff(mine == theirs, prepend=False, append=False))
+    long = edges[1::2] - edges[::2] >= 2 * MIN_WORDS - 1
+    if not long.any():
+        return []
     # A word counts only where it is whole in both texts.
-    starts, ends = (np.intersect1d(*bounds, assume_unique=True) for bounds in zip(_word_bounds(mine), _word_bounds(theirs)))
+    whole = np.zeros((4, max(len(one), len(other)) + 1), bool)
+    for row, bounds in enumerate([*_word_bounds(_codes(one)), *_word_bounds(_codes(other))]):
+        whole[row, bounds] = True
+    starts, ends = np.flatnonzero(whole[0] & whole[2]), np.flatnonzero(whole[1] & whole[3])
     runs = []
-    for start, end in zip(edges[::2], edges[1::2]):
+    for start, end in zip(edges[::2][long], edges[1::2][long]):
         inside = starts[np.searchsorted(starts, start) : np.searchsorted(starts, end)]
         closed = ends[np.searchsorted(ends, start, "right") : np.searchsorted(ends, end, "right")]
         closed = closed[closed > inside[0]] if inside.size else closed[:0]
@@ -150,8 +154,8 @@ def repeated_passages(docs: DataFrame, scratch: Scratch) -> DataFrame:
     suffixes = scratch.store(sparse_suffixes(docs), "suffixes")
     firsts = (
         suffixes.groupBy("beginning")
-        .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("suffixes"))
-        .where("suffixes > 1")
+        .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last"))
+        .where("first.doc_id < last")
         .select("beginning", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"))
     )
     # Written first: Spark splits a very frequent beginning only in a join of tables that it shuffles for the join alone.
@@ -162,14 +166,15 @@ def repeated_passages(docs: DataFrame, scratch: Scratch) -> DataFrame:
         .select("doc_id", "first_doc_id", (F.col("start") - F.col("first_start")).alias("shift"), "reach_left", "reach_right")
     )
     matches = _joined(matches, ["doc_id", "first_doc_id", "shift"], "reach_left", "reach_right").select(
-        "doc_id", "first_doc_id", "shift", F.greatest("reach_left", "shift").alias("low"), F.col("reach_right").alias("high")
+        "doc_id", "first_doc_id", "shift", F.col("reach_left").alias("low"), F.col("reach_right").alias("high")
     )
     matches = scratch.store(matches, "matches")
     # Each piece takes the characters next to it along, which tell whether its outer words are whole.
-    piece = "substring(concat(' ', {0}), {1} + 1, high - low + 2)"
+    # Where the other text begins later, spaces stand in for what it lacks.
+    piece = "substring(concat(' ', {0}), greatest({1}, 0) + 1, high - low + 2 + least({1}, 0))"
     first_texts = docs.select(F.col("doc_id").alias("first_doc_id"), F.col("text").alias("first_text"))
     pieces = matches.join(first_texts, "first_doc_id").select(
-        "doc_id", "first_doc_id", "low", "high", F.expr(piece.format("first_text", "low - shift")).alias("theirs")
+        "doc_id", "first_doc_id", "low", "high", F.expr(f"concat(repeat(' ', shift - low), {piece.format('first_text', 'low - shift')})").alias("theirs")
     )
     pieces = pieces.join(docs.select("doc_id", "text"), "doc_id").select(
         "doc_id", "first_doc_id", "low", F.expr(piece.format("text", "low")).alias("ours"), "theirs"
