@@ -26,10 +26,13 @@ DEPTH = 6
 SEED = 10
 REPLACEMENT = "[secret]"
 
-RUN = rf"[A-Za-z0-9+/_\-]{{{MIN_LENGTH},}}=*"
+#: A long run with the parts that dots join to it, as in web tokens.
+RUN = rf"[A-Za-z0-9+/_\-]{{{MIN_LENGTH},}}(?:\.[A-Za-z0-9+/_\-]+)*+=*"
 CREDENTIAL_WORDS = r"(?i)^\W*(\w*(token|secret|passw(or)?d|credential|api_?-?key|access_?-?key|private_?-?key|auth)\w*|bearer|pwd)\W*$"
 #: Prefixes by which issuers mark their keys.
-ISSUED = r"^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_|^github_pat_|^glpat-|^xox[abprs]-|^sk-|^sk_live_|^AIza"
+ISSUED = r"^(AKIA|ASIA)[A-Z0-9]{16}(\.|$)|^gh[pousr]_|^github_pat_|^glpat-|^xox[abprs]-|^sk-|^sk_live_|^AIza"
+#: The last name in a text, with the signs after it.
+LAST_NAME = r"(?<![\w\-])([\w\-]++)\W*+$"
 #: Frequent parts of English, German, French and Spanish words.
 DICTIONARY = (
     "tion ment heit keit lich schaft ung ing ion ent ant ate ous ive able ible ness less ful ship ward with that this have from they "
@@ -46,8 +49,8 @@ FEATURES = ["length", "digits", "changes", "distinct", "covered", "path", "crede
 def findings(docs: DataFrame) -> DataFrame:
     """Every candidate with its place and features: ``doc_id, word, value`` and the columns of FEATURES.
 
-    ``word`` counts the text's words from 0. Null and empty texts have no
-    candidates; of a word with several runs the first one counts. Further
+    ``word`` counts the text's words from 0; each long run of a word is a
+    candidate of its own. Null and empty texts have no candidates, and further
     columns are not read.
     """
     words = docs.where(F.col("text").rlike(RUN)).select("doc_id", F.split("text", r"\s+").alias("words"))
@@ -56,7 +59,19 @@ def findings(docs: DataFrame) -> DataFrame:
     found = words.select("doc_id", "words", F.explode(places).alias("word")).select(
         "doc_id", "word", near(0).alias("whole"), near(-1).alias("before"), near(-2).alias("earlier")
     )
-    found = found.withColumn("value", F.regexp_extract("whole", RUN, 0)).withColumn("head", F.expr("substring_index(whole, value, 1)"))
+    # Each run is seen with the text next to it only, so long words with many runs take time in proportion to their length.
+    found = found.withColumn("runs", F.regexp_extract_all("whole", F.lit(RUN), F.lit(0))).withColumn("gaps", F.split("whole", RUN))
+    parts = F.transform(
+        "runs",
+        lambda value, at: F.struct(
+            value.alias("value"),
+            F.concat(F.when(at > 0, F.get("runs", at - 1)).otherwise(""), F.get("gaps", at)).alias("head"),
+            F.concat(F.get("gaps", at), value, F.get("gaps", at + 1)).alias("around"),
+            F.when(at == 0, F.col("before")).otherwise("").alias("before"),
+            F.when(at == 0, F.col("earlier")).otherwise("").alias("earlier"),
+        ),
+    )
+    found = found.select("doc_id", "word", F.inline(parts))
     return found.select("doc_id", "word", "value", *[column.cast("double").alias(name) for name, column in _features().items()])
 
 
@@ -64,17 +79,17 @@ def _features() -> dict[str, Column]:
     value, size = F.col("value"), F.length("value")
     share = lambda pattern: F.regexp_count(value, F.lit(pattern)) / size
     rest = F.regexp_replace(F.lower(value), "|".join(sorted(DICTIONARY, key=len, reverse=True)), "")
-    assigned = F.col("before").rlike("[=:]$") | F.col("head").rlike("[=:][\"']?$")
+    assigned = F.col("before").rlike("[=:]$") | F.col("head").rlike(r"[=:]\\*[\"']?$")
     return {
         "length": size,
         "digits": share("[0-9]"),
         "changes": share("(?<=[0-9])[A-Za-z]|(?<=[A-Za-z])[0-9]|(?<=[a-z])[A-Z]"),
         "distinct": F.size(F.array_distinct(F.split(value, ""))) / size,
         "covered": 1 - F.length(rest) / size,
-        "path": F.col("whole").rlike(r"://|@|\.\w{2,4}\b|/\w+/") | share("/").__gt__(0.1),
+        "path": F.col("around").rlike(r"://|@|\.\w{2,4}\b|/\w+/") | share("/").__gt__(0.1),
         "credential_word": F.col("before").rlike(CREDENTIAL_WORDS)
         | F.col("earlier").rlike(CREDENTIAL_WORDS)
-        | F.regexp_replace("head", "[=:\"']+$", "").rlike(CREDENTIAL_WORDS),
+        | F.regexp_extract("head", LAST_NAME, 1).rlike(CREDENTIAL_WORDS),
         "assigned": assigned,
         "quoted": F.col("head").rlike("[\"'`]$"),
     }
@@ -127,7 +142,7 @@ def scan(docs: DataFrame) -> DataFrame:
 
 def redacted(docs: DataFrame, found: DataFrame) -> DataFrame:
     """``docs`` with the found values replaced in ``text``; all other columns stay as they are."""
-    values = found.groupBy(F.col("doc_id").alias("_id")).agg(F.sort_array(F.collect_set("value"), asc=False).alias("_values"))
+    values = found.groupBy(F.col("doc_id").alias("_id")).agg(F.sort_array(F.collect_set(F.struct(F.length("value"), "value")), asc=False)["value"].alias("_values"))
     clean = F.aggregate("_values", F.col("text"), lambda text, value: F.replace(text, value, F.lit(REPLACEMENT)))
     joined = docs.join(values, F.col("doc_id") == F.col("_id"), "left")
     return joined.withColumn("text", F.when(F.col("_values").isNull(), F.col("text")).otherwise(clean)).select(docs.columns)

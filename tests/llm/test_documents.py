@@ -179,6 +179,21 @@ def test_secrets_are_found_and_hidden(spark):
     assert secrets.scan(docs.where(F.lit(False))).count() == 0
 
 
+def test_every_secret_of_a_word_is_hidden(spark):
+    rng = random.Random(11)
+    value = lambda size: "".join(rng.choices("0123456789abcdefXYZ", k=size - 2)) + "7a"
+    # Credentials below are made up for this test.
+    keys = [value(40) for _ in range(30)]
+    web_token = f"{value(36)}.{value(70)}.{value(43)}"
+    texts = [f'{{"client_id":"{value(20)}","client_secret":"{key}"}}' for key in keys]
+    texts += [f"HOST=x;service_access_token={keys[0]};api_key={keys[1]}", f"https://a.test/?user=me&token={keys[2]}&access_token={keys[3]}", f'token="{web_token}"']
+    texts += [f"{words(rng, 10)} thretionantionshon 4917085256960696 {words(rng, 5)}" for _ in range(60)]
+    docs = documents(spark, texts)
+    clean = by_id(secrets.redacted(docs, secrets.scan(docs)))
+    assert not [number for number, row in clean.items() if any(part in row["text"] for part in keys + web_token.split("."))]
+    assert all(clean[number]["text"] == texts[number] for number in range(33, len(texts)))
+
+
 def test_language_predictions_stay_with_their_rows(spark):
     docs = documents(spark, ["aba aba aba", "xyx xyx xyx"], ["aa", "bb"])
     profiles = language.learn_profiles(docs)
