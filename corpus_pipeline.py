@@ -42,7 +42,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts."""
-    found = Scratch(spark, "secrets").store(secrets.scan(docs).select("doc_id", "value"), "found")
+    found = Scratch(spark, "secrets").store(secrets.scan(docs).select("doc_id", "lead", "value"), "found")
     return _measured(secrets.redacted(docs, found), docs)
 
 

@@ -1,7 +1,7 @@
 """Secrets in documents: candidates by shape, false positives removed by a random forest.
 
-Long runs of letters, digits and a few signs are candidates. Most are words,
-identifiers or paths. A random forest that learned from labelled findings tells
+Long runs of letters, digits and a few signs are candidates, and so is whatever
+is assigned to a credential's name. Most are words, identifiers or paths. A random forest that learned from labelled findings tells
 them apart by length, by how characters change along the run, by how much of it
 a dictionary covers, by path signs and by the neighbouring words. Candidates,
 features and predictions are DataFrame expressions and Spark's own forest, so
@@ -29,6 +29,15 @@ REPLACEMENT = "[secret]"
 #: A long run with the parts that dots join to it, as in web tokens.
 RUN = rf"[A-Za-z0-9+/_\-]{{{MIN_LENGTH},}}(?:\.[A-Za-z0-9+/_\-]+)*+=*"
 CREDENTIAL_WORDS = r"(?i)^\W*(\w*(token|secret|passw(or)?d|credential|api_?-?key|access_?-?key|private_?-?key|auth)\w*|bearer|pwd)\W*$"
+#: A credential's name with the sign that assigns to it, then the value: quoted, or up to a space or the next assignment.
+ASSIGNED = (
+    r"(?i)((?:token|secret|passw(?:or)?d|credential|api_?-?key|access_?-?key|private_?-?key|auth(?!ors?\b)|pwd)[\w\-]*+[\\\"'`\]]*+[ \t]*+(?:=>|:=|[=:])[ \t]*+(?:(?:bearer|basic)[ \t]++)?+)"
+    r"(\\\"[^\"\\\n]++\\\"|\"(?:[^\"\\\n]|\\.)++\"|'(?:[^'\\\n]|\\.)++'|`[^`\n]++`|(?:(?![&;,{\[(][\"']?[\w.\-]++[\"']?[=:])[^\s\"`])++)"
+)
+#: Signs that end a sentence or a bracket around a value without quotes.
+CLOSING = r"(?<![,;.)}\]>'])[,;.)}\]>']++$"
+#: Stands for the place of an assignment while words are counted.
+MARK = "\x01"
 #: Prefixes by which issuers mark their keys.
 ISSUED = r"^(AKIA|ASIA)[A-Z0-9]{16}(\.|$)|^gh[pousr]_|^github_pat_|^glpat-|^xox[abprs]-|^sk-|^sk_live_|^AIza"
 #: The last name in a text, with the signs after it.
@@ -47,12 +56,20 @@ FEATURES = ["length", "digits", "changes", "distinct", "covered", "path", "crede
 
 
 def findings(docs: DataFrame) -> DataFrame:
-    """Every candidate with its place and features: ``doc_id, word, value`` and the columns of FEATURES.
+    """Every candidate with its place and features: ``doc_id, word, lead, value`` and the columns of FEATURES.
 
     ``word`` counts the text's words from 0; each long run of a word is a
-    candidate of its own. Null and empty texts have no candidates, and further
-    columns are not read.
+    candidate of its own. Values of a credential's name are candidates at any
+    length and with any signs. As a short one may be a common word elsewhere,
+    it stands for a secret only after its ``lead``, the name and signs before
+    it; for long values that is empty. Null and empty texts have no
+    candidates, and further columns are not read.
     """
+    found = _long_runs(docs).unionByName(_assigned_values(docs))
+    return found.select("doc_id", "word", "lead", "value", *[column.cast("double").alias(name) for name, column in _features().items()])
+
+
+def _long_runs(docs: DataFrame) -> DataFrame:
     words = docs.where(F.col("text").rlike(RUN)).select("doc_id", F.split("text", r"\s+").alias("words"))
     places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda at: F.get("words", at).rlike(RUN))
     near = lambda step: F.coalesce(F.get("words", F.col("word") + step), F.lit(""))
@@ -71,15 +88,29 @@ def findings(docs: DataFrame) -> DataFrame:
             F.when(at == 0, F.col("earlier")).otherwise("").alias("earlier"),
         ),
     )
-    found = found.select("doc_id", "word", F.inline(parts))
-    return found.select("doc_id", "word", "value", *[column.cast("double").alias(name) for name, column in _features().items()])
+    return found.select("doc_id", "word", F.lit("").alias("lead"), F.inline(parts))
+
+
+def _assigned_values(docs: DataFrame) -> DataFrame:
+    """Values assigned to credentials' names, without those that are long runs."""
+    docs = docs.where(F.col("text").rlike(ASSIGNED))
+    marked = F.regexp_replace(F.translate("text", MARK, "\x02"), ASSIGNED, f"$1{MARK}$2")
+    places = F.flatten(F.transform(F.split(marked, r"\s+"), lambda word, at: F.array_repeat(at, F.regexp_count(word, F.lit(MARK)))))
+    names, values = (F.regexp_extract_all("text", F.lit(ASSIGNED), F.lit(group)) for group in (1, 2))
+    found = docs.select("doc_id", F.inline(F.arrays_zip(places.alias("word"), names.alias("name"), values.alias("given"))))
+    quote = F.regexp_extract("given", r"^\\?[\"'`]", 0)
+    inner = F.when(quote == "", F.regexp_replace("given", CLOSING, "")).otherwise(F.regexp_replace("given", r"^\\?[\"'`]|\\?[\"'`]$", ""))
+    found = found.select("doc_id", "word", F.concat("name", quote).alias("head"), inner.alias("value"))
+    found = found.where((F.col("value") != "") & ~F.col("value").rlike(f"^(?:{RUN})$"))
+    lead = F.when(F.length("value") < MIN_LENGTH, F.col("head")).otherwise("")
+    return found.select("doc_id", "word", lead.alias("lead"), "value", "head", F.col("value").alias("around"), F.lit("").alias("before"), F.lit("").alias("earlier"))
 
 
 def _features() -> dict[str, Column]:
     value, size = F.col("value"), F.length("value")
     share = lambda pattern: F.regexp_count(value, F.lit(pattern)) / size
     rest = F.regexp_replace(F.lower(value), "|".join(sorted(DICTIONARY, key=len, reverse=True)), "")
-    assigned = F.col("before").rlike("[=:]$") | F.col("head").rlike(r"[=:]\\*[\"']?$")
+    assigned = F.col("before").rlike("[=:]$") | F.col("head").rlike(r"(?i)[=:]>?\s*((bearer|basic)\s+)?\\*[\"'`]?$")
     return {
         "length": size,
         "digits": share("[0-9]"),
@@ -141,9 +172,11 @@ def scan(docs: DataFrame) -> DataFrame:
 
 
 def redacted(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """``docs`` with the found values replaced in ``text``; all other columns stay as they are."""
-    values = found.groupBy(F.col("doc_id").alias("_id")).agg(F.sort_array(F.collect_set(F.struct(F.length("value"), "value")), asc=False)["value"].alias("_values"))
-    clean = F.aggregate("_values", F.col("text"), lambda text, value: F.replace(text, value, F.lit(REPLACEMENT)))
+    """``docs`` with the found values replaced in ``text`` after their ``lead``; all other columns stay as they are."""
+    whole = F.concat("lead", "value")
+    # Longest first, as a value can be part of another.
+    values = found.groupBy(F.col("doc_id").alias("_id")).agg(F.sort_array(F.collect_set(F.struct(F.length(whole), whole.alias("whole"), "lead")), asc=False).alias("_values"))
+    clean = F.aggregate("_values", F.col("text"), lambda text, value: F.replace(text, value["whole"], F.concat(value["lead"], F.lit(REPLACEMENT))))
     joined = docs.join(values, F.col("doc_id") == F.col("_id"), "left")
     return joined.withColumn("text", F.when(F.col("_values").isNull(), F.col("text")).otherwise(clean)).select(docs.columns)
 

@@ -194,6 +194,22 @@ def test_every_secret_of_a_word_is_hidden(spark):
     assert all(clean[number]["text"] == texts[number] for number in range(33, len(texts)))
 
 
+def test_short_passwords_with_signs_are_hidden(spark):
+    rng = random.Random(12)
+    # Passwords below are made up for this test.
+    ways = ['password = "{}"', "PASSWORD={}", '{{"user":"me","db_password":"{}","port":1}}', "my_long_database_password: {}.", "https://a.test/?pwd={}&page=2"]
+    hidden = ["".join(rng.sample("Trbdoxyz", 5)) + rng.choice("&!%") + f"{number}k" for number in range(40)] + ["Tr0ub4dor&3", "two w0rds"]
+    texts = [f"{words(rng, 9)} {ways[number % 5 if number < 40 else 0].format(secret)} {words(rng, 5)}" for number, secret in enumerate(hidden)]
+    texts += [f"{words(rng, 10)} thretionantionshon 4917085256960696 password: the {words(rng, 5)} the" for _ in range(60)]
+    docs = documents(spark, texts)
+    found = secrets.scan(docs)
+    assert {(row["doc_id"], row["value"]) for row in found.collect()} == set(enumerate(hidden))
+    assert all(secret in texts[row["doc_id"]].split()[row["word"]] for row in found.collect() for secret in [row["value"].split()[0]])
+    clean = by_id(secrets.redacted(docs, found))
+    assert all(clean[number]["text"] == text.replace(secret, "[secret]") for number, (text, secret) in enumerate(zip(texts, hidden)))
+    assert all(clean[number]["text"] == texts[number] for number in range(42, len(texts)))
+
+
 def test_language_predictions_stay_with_their_rows(spark):
     docs = documents(spark, ["aba aba aba", "xyx xyx xyx"], ["aa", "bb"])
     profiles = language.learn_profiles(docs)
