@@ -1,16 +1,18 @@
 """Licence notices in documents, by similarity to known texts.
 
-Lines and paragraphs are normalised to lower-case words and compared with
-licence templates by the Dice coefficient of their sets of word pairs. Two sets
-can only be that similar if neither is much larger than the other, which leaves
-few templates for each line. Everything is DataFrame expressions and joins.
+Texts are normalised to lower-case words, so line breaks and comment signs do
+not matter, and windows of words are compared with licence templates by the
+Dice coefficient of their word pairs. A text without any of a template's longest
+pairs cannot be that similar, which leaves few texts to look into. Everything
+is DataFrame expressions and joins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelstat.llm.scratch import Scratch
 from reelstat.sources.tables import read_table
 
 MIN_DICE = 0.8
@@ -41,52 +43,79 @@ TEMPLATES = [
 ]
 
 
+#: So many units are as many shared pairs as a template has; a window never needs more.
+FRAME = 1_000_000
+#: A word with the signs after it.
+WORD = r"[\p{L}\p{N}]+[^\p{L}\p{N}]*"
+
+
 def word_pairs(text: Column) -> Column:
-    """The set of neighbouring words of a text, as hashes; empty for fewer than two words."""
+    """The neighbouring words of a text in order, as hashes; empty for fewer than two words."""
     words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
-    return F.array_distinct(F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words)), lambda one, other: F.xxhash64(one, other)))
+    return F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words)), lambda one, other: F.xxhash64(one, other))
+
 
+def _telling_pairs(templates: DataFrame, min_dice: float) -> list[int]:
+    """Word pairs of which every text has one that is as similar to a template as ``min_dice``.
 
-def _size_range(size: Column, min_dice: float) -> tuple[Column, Column]:
-    """Sizes that a set can have whose Dice coefficient with one of ``size`` is at least ``min_dice``."""
-    ratio = min_dice / (2 - min_dice)
-    return F.ceil(size * ratio - 1e-9), F.floor(size / ratio + 1e-9)
+    Such a text lacks fewer than a given share of the template's pairs, so one
+    more than that many are enough; those with the longest words are rarest.
+    """
+    words = F.split(F.trim(F.regexp_replace(F.lower("template"), r"[^\p{L}\p{N}]+", " ")), " ")
+    pairs = F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words)), lambda one, other: F.struct(F.length(one) + F.length(other), F.xxhash64(one, other).alias("pair")))
+    longest = F.sort_array(F.array_distinct(pairs), asc=False)["pair"]
+    needed = F.ceil(F.size(longest) * min_dice / (2 - min_dice) - 1e-9)
+    chosen = templates.select(F.explode(F.slice(longest, 1, (F.size(longest) - needed + 1).cast("int"))).alias("pair"))
+    return [row["pair"] for row in chosen.distinct().collect()]
 
 
 def licence_notices(docs: DataFrame, templates: DataFrame, min_dice: float = MIN_DICE) -> DataFrame:
-    """``doc_id, line, notice, licence, score`` for every line or paragraph that resembles a licence text.
+    """``doc_id, line, notice, licence, score`` for every passage that resembles a licence text.
 
     ``templates`` has the columns ``licence`` and ``template``; it is a list
-    kept by hand and so small enough to be broadcast. ``line`` counts from 0;
-    a paragraph (lines up to an empty one) of several lines has its first
-    line's number. The most similar template names the licence, ties going to
-    the first name. Null and empty texts have no notices, and further columns
-    are not read.
+    kept by hand and so small enough to be broadcast. ``line`` is the one where
+    the notice begins, counted from 0. Of overlapping passages the one with
+    the most in common beyond what is asked for counts, ties going to the first
+    name. Null and empty texts have no notices, and further columns are not read.
     """
-    known = templates.select("licence", F.monotonically_increasing_id().alias("template"), word_pairs(F.col("template")).alias("pairs"))
-    known = known.withColumn("template_size", F.size("pairs")).where("template_size > 0")
-    low, high = _size_range(F.col("template_size"), min_dice)
-    known = known.withColumn("low", low).withColumn("high", high)
-    shortest, longest = known.agg(F.min("low"), F.max("high")).first()
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "notice"))
-    paragraphs = docs.where(F.col("text").contains("\n\n")).select("doc_id", F.split("text", r"\n[ \t]*\n").alias("paragraphs"))
-    paragraphs = paragraphs.select("doc_id", F.posexplode("paragraphs").alias("at", "notice"), "paragraphs").where(F.col("notice").contains("\n"))
-    before = F.aggregate(F.slice("paragraphs", 1, F.col("at")), F.lit(0), lambda total, part: total + F.length(part) - F.length(F.replace(part, F.lit("\n"), F.lit(""))) + 2)
-    passages = lines.unionByName(paragraphs.select("doc_id", before.alias("line"), "notice"))
-    sized = passages.withColumn("pairs", word_pairs(F.col("notice"))).withColumn("size", F.size("pairs"))
-    sized = sized.where(F.col("size").between(shortest or 1, longest or 0))
-    shared = sized.select("doc_id", "line", "notice", "size", F.explode("pairs").alias("pair")).join(
-        F.broadcast(known.select("licence", "template", "template_size", "low", "high", F.explode("pairs").alias("pair"))), "pair"
+    known = templates.select("licence", F.xxhash64("licence", "template").alias("template"), word_pairs(F.col("template")).alias("pairs"))
+    known = known.withColumn("template_size", F.size("pairs")).withColumn("pairs", F.array_distinct("pairs")).where("template_size > 0")
+    telling = F.lit(_telling_pairs(templates, min_dice)).cast("array<bigint>")
+    likely = docs.select("doc_id", "text").where(F.arrays_overlap(word_pairs(F.col("text")), telling))
+    likely = Scratch(docs.sparkSession, "licences").store(likely, "likely")
+
+    shared = likely.select("doc_id", F.posexplode(word_pairs(F.col("text"))).alias("at", "pair")).join(
+        F.broadcast(known.select("licence", "template", "template_size", F.explode("pairs").alias("pair"))), "pair"
     )
-    scored = (
-        shared.where("size between low and high")
-        .groupBy("doc_id", "line", "notice", "size", "template", "licence", "template_size")
-        .agg(F.count("*").alias("common"))
-        .withColumn("score", 2 * F.col("common") / (F.col("size") + F.col("template_size")))
-        .where(F.col("score") >= min_dice)
+    # A window is similar enough if 2 * common - min_dice * length >= min_dice * template_size. The left side is a
+    # difference of running totals, so the best start for each end is the one with the smallest total before it.
+    group = Window.partitionBy("doc_id", "template")
+    shared = shared.withColumn("hits", F.count("*").over(group)).where(F.col("hits") >= min_dice / (2 - min_dice) * F.col("template_size") - 1e-9)
+    shared = shared.withColumn("rank", F.row_number().over(group.orderBy("at"))).withColumn("total", 2 * F.col("rank") - min_dice * F.col("at"))
+    shared = shared.withColumn("place", F.floor(F.col("rank") * FRAME / F.col("template_size")))
+    start = F.min(F.struct("total", "rank", "at")).over(group.orderBy("place").rangeBetween(2 - FRAME, 0))
+    size = F.col("at") - F.col("start.at") + 1
+    common = F.col("rank") - F.col("start.rank") + 1
+    margin = F.round(2 * common - min_dice * (size + F.col("template_size")), 6)
+    windows = shared.withColumn("start", start).select("doc_id", (-margin).alias("order"), "licence", F.col("start.at").alias("first"), F.col("at").alias("last"), "template")
+    windows = windows.where("order <= 0").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("order", "licence", "first", "last", "template"))).alias("found"))
+    # Neighbouring windows may share no pair, but two notices never share a word.
+    overlaps = lambda one, other: (one["first"] <= other["last"] + 1) & (other["first"] <= one["last"] + 1)
+    apart = F.aggregate(
+        "found",
+        F.slice("found", 1, 0),
+        lambda chosen, new: F.when(F.exists(chosen, lambda old: overlaps(old, new)), chosen).otherwise(F.concat(chosen, F.array(new))),
     )
-    best = scored.groupBy("doc_id", "line", "notice").agg(F.min(F.struct(-F.col("score"), "licence")).alias("best"))
-    return best.select("doc_id", "line", "notice", F.col("best.licence").alias("licence"), (-F.col("best.col1")).alias("score"))
+    chosen = windows.select("doc_id", F.inline(apart)).join(F.broadcast(known.select("template", "pairs")), "template")
+
+    words = likely.select("doc_id", F.regexp_extract("text", r"^[^\p{L}\p{N}]*", 0).alias("ahead"), F.regexp_extract_all("text", F.lit(WORD), F.lit(0)).alias("words"))
+    passage = F.array_join(F.slice("words", F.col("first") + 1, F.col("last") - F.col("first") + 1), "")
+    notice = F.concat(passage, F.regexp_extract(F.get("words", F.col("last") + 1), r"^\S+", 0))
+    line = F.regexp_count(F.concat("ahead", F.array_join(F.slice("words", F.lit(1), F.col("first")), "")), F.lit("\n"))
+    placed = chosen.join(words, "doc_id").select("doc_id", line.alias("line"), notice.alias("notice"), "licence", "pairs")
+    own = F.array_distinct(word_pairs(F.col("notice")))
+    score = 2 * F.size(F.array_intersect(own, F.col("pairs"))) / (F.size(own) + F.size("pairs"))
+    return placed.withColumn("score", score).where(F.col("score") >= min_dice).drop("pairs")
 
 
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -163,6 +163,17 @@ def test_licence_notices_in_any_dress(spark):
     assert found == {(0, 1, "MIT"), (1, 0, "CC-BY-NC-4.0"), (2, 2, "Apache-2.0")}
 
 
+def test_licence_notices_across_lines_and_within_them(spark):
+    permission = next(text for licence, text in licences.TEMPLATES if licence == "MIT" and text.startswith("Permission")).split()
+    wrapped = [" ".join(permission[at : at + 9]) for at in range(0, len(permission), 9)]
+    short = "Released under the MIT License."
+    texts = ["\n".join(["title", *wrapped, "code"]), "\r\n".join(["#", *(f"# {line}" for line in wrapped), "#", "# more"]), f"{'some other words ' * 40}{short} {'and more of them ' * 40}", f"{short}\n{short}\n{short}"]
+    templates = spark.createDataFrame(licences.TEMPLATES, "licence string, template string")
+    rows = licences.licence_notices(documents(spark, texts), templates).collect()
+    assert sorted((row["doc_id"], row["line"], row["licence"]) for row in rows) == [(0, 1, "MIT"), (1, 1, "MIT"), (2, 0, "MIT"), (3, 0, "MIT"), (3, 1, "MIT"), (3, 2, "MIT")]
+    assert {row["notice"] for row in rows if row["doc_id"] > 1} == {short}
+
+
 def test_secrets_are_found_and_hidden(spark):
     rng = random.Random(10)
     value = lambda: "".join(rng.choices("0123456789abcdef", k=40))
