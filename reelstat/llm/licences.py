@@ -9,6 +9,8 @@ is DataFrame expressions and joins.
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,24 @@ from reelstat.sources.tables import read_table
 
 MIN_DICE = 0.8
 
-#: Short notices by which works refer to their licence, and the texts of short licences.
+_BSD_2 = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. "
+)
+_BSD_3 = _BSD_2 + (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission. "
+)
+_BSD_DISCLAIMER = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. '
+    "IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) "
+    "HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+_GNU = "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+_GNU_ONLY = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License version {} as published by the Free Software Foundation."
+_GNU_LICENCES = [("GPL-2.0", "program", "General", "2"), ("GPL-3.0", "program", "General", "3"), ("LGPL-2.1", "library", "Lesser General", "2.1"), ("LGPL-3.0", "library", "Lesser General", "3"), ("AGPL-3.0", "program", "Affero General", "3")]
+
+#: Notices by which works refer to their licence, and the texts of licences.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
@@ -26,7 +45,12 @@ TEMPLATES = [
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
+    # The first sentence alone does not tell which of the BSD licences it is; the clauses after it do.
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
+    ("BSD-2-Clause", _BSD_2),
+    ("BSD-2-Clause", _BSD_2 + _BSD_DISCLAIMER),
+    ("BSD-3-Clause", _BSD_3),
+    ("BSD-3-Clause", _BSD_3 + _BSD_DISCLAIMER),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
@@ -40,6 +64,8 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    *((licence, notice.format(*names)) for licence, *names in _GNU_LICENCES for notice in (_GNU, _GNU_ONLY)),
+    *((text.name.removesuffix(".txt"), text.read_text("utf-8")) for text in sorted(files("reelstat.llm").joinpath("licence_texts").iterdir(), key=lambda text: text.name)),
 ]
 
 
@@ -92,7 +118,7 @@ def licence_notices(docs: DataFrame, templates: DataFrame, min_dice: float = MIN
     group = Window.partitionBy("doc_id", "template")
     shared = shared.withColumn("hits", F.count("*").over(group)).where(F.col("hits") >= min_dice / (2 - min_dice) * F.col("template_size") - 1e-9)
     shared = shared.withColumn("rank", F.row_number().over(group.orderBy("at"))).withColumn("total", 2 * F.col("rank") - min_dice * F.col("at"))
-    shared = shared.withColumn("place", F.floor(F.col("rank") * FRAME / F.col("template_size")))
+    shared = shared.withColumn("place", F.floor(F.col("rank").cast("long") * FRAME / F.col("template_size")))
     start = F.min(F.struct("total", "rank", "at")).over(group.orderBy("place").rangeBetween(2 - FRAME, 0))
     size = F.col("at") - F.col("start.at") + 1
     common = F.col("rank") - F.col("start.rank") + 1

@@ -174,6 +174,15 @@ def test_licence_notices_across_lines_and_within_them(spark):
     assert {row["notice"] for row in rows if row["doc_id"] > 1} == {short}
 
 
+def test_common_licences_are_told_apart(spark):
+    texts = {licence: text for licence, text in licences.TEMPLATES if licence in ("BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "MPL-2.0")}
+    gnu = "This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {}General Public License as published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version."
+    expected = [*texts, "GPL-3.0", "AGPL-3.0"]
+    docs = documents(spark, [f"start\n{text}\nend" for text in [*texts.values(), gnu.format(""), gnu.format("Affero ")]])
+    rows = licences.licence_notices(docs, spark.createDataFrame(licences.TEMPLATES, "licence string, template string")).collect()
+    assert sorted((row["doc_id"], row["licence"]) for row in rows) == list(enumerate(expected))
+
+
 def test_secrets_are_found_and_hidden(spark):
     rng = random.Random(10)
     value = lambda: "".join(rng.choices("0123456789abcdef", k=40))
