@@ -18,8 +18,13 @@ from reelstat.sources.tables import read_table
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any language; documents that lack a label get the predicted one."""
+    """Drop documents without any letter; documents that lack a label get the predicted one.
+
+    Where no labelled document allows a prediction, labels stay as they are.
+    """
     profiles = language.learn_profiles(docs.where(~language.held_out()))
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     known = docs.withColumn("_found", language.language_of(F.col("text"), profiles))
     known = known.where(F.col("_found.lang_pred") != language.UNDETERMINED)
     return known.withColumn("lang", F.coalesce("lang", "_found.lang_pred")).select(docs.columns)
