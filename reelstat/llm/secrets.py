@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstat.llm.scratch import Scratch
 from reelstat.sources.tables import read_table
 
 MIN_LENGTH = 16
@@ -165,10 +166,19 @@ def secrets(found: DataFrame, forest: RandomForestClassificationModel | None) ->
     return scored.where("prediction = 1").drop("features", "rawPrediction", "prediction")
 
 
-def scan(docs: DataFrame) -> DataFrame:
-    """Secrets of all documents, by a forest that learns from the findings that the rule can label."""
-    found = findings(docs)
-    return secrets(found, learn_filter(found.withColumn("label", rule_label())))
+def scan(docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """Secrets of all documents, by a forest that learns from the findings that the rule can label.
+
+    Texts are read once: the findings are stored in the shared folder, and
+    learning and scoring read them from there.
+    """
+    found = scratch.store(findings(docs), "findings")
+    forest = learn_filter(found.withColumn("label", rule_label()))
+    if forest is not None:
+        # A fitted forest holds its training summary and thereby the session, which tasks can't take along; a loaded one doesn't.
+        forest.save(f"{scratch.folder}/forest")
+        forest = RandomForestClassificationModel.load(f"{scratch.folder}/forest")
+    return secrets(found, forest)
 
 
 def redacted(docs: DataFrame, found: DataFrame) -> DataFrame:
@@ -183,6 +193,6 @@ def redacted(docs: DataFrame, found: DataFrame) -> DataFrame:
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where documents hold secrets; values are given as digests, so the report itself is safe to share."""
-    return scan(read_table(spark, tables_dir, "documents")).select(
+    return scan(read_table(spark, tables_dir, "documents"), Scratch(spark, "secrets")).select(
         "doc_id", "word", F.col("length").cast("int").alias("length"), F.sha2("value", 256).alias("value_sha256"), "probability"
     )

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 import tiktoken
 import xxhash
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -191,12 +192,21 @@ def test_secrets_are_found_and_hidden(spark):
     texts = [f'{words(rng, 20)} token = "{secret}" {words(rng, 5)}' for secret in hidden]
     texts += [f"{words(rng, 10)} thretionantionshon 4917085256960696 {words(rng, 5)}" for _ in range(60)] + [None, "", "short"]
     docs = documents(spark, texts)
-    found = secrets.scan(docs)
+    found = secrets.scan(docs, Scratch(spark, "test"))
     assert {row["value"] for row in found.collect()} == set(hidden)
     clean = by_id(secrets.redacted(docs, found))
     assert all(clean[number]["text"] == text.replace(secret, "[secret]") for number, (text, secret) in enumerate(zip(texts, hidden)))
     assert all(clean[number]["text"] == texts[number] for number in range(40, len(texts)))
-    assert secrets.scan(docs.where(F.lit(False))).count() == 0
+    assert secrets.scan(docs.where(F.lit(False)), Scratch(spark, "test")).count() == 0
+
+
+def test_secrets_are_found_in_a_session_that_observed_a_table(spark):
+    observation = Observation()
+    spark.range(3).observe(observation, F.count("*").alias("rows")).collect()
+    # The credentials are made up for this test.
+    texts = [f'words of a text api_key = "q7Rz{number}Kp2Lx9Wm4Tn8Vb" and more' for number in range(5)] + ["aninternationalisation of words " * 9]
+    found = secrets.scan(documents(spark, texts), Scratch(spark, "test"))
+    assert observation.get["rows"] == 3 and {row["doc_id"] for row in found.collect()} == set(range(5))
 
 
 def test_every_secret_of_a_word_is_hidden(spark):
@@ -209,7 +219,7 @@ def test_every_secret_of_a_word_is_hidden(spark):
     texts += [f"HOST=x;service_access_token={keys[0]};api_key={keys[1]}", f"https://a.test/?user=me&token={keys[2]}&access_token={keys[3]}", f'token="{web_token}"']
     texts += [f"{words(rng, 10)} thretionantionshon 4917085256960696 {words(rng, 5)}" for _ in range(60)]
     docs = documents(spark, texts)
-    clean = by_id(secrets.redacted(docs, secrets.scan(docs)))
+    clean = by_id(secrets.redacted(docs, secrets.scan(docs, Scratch(spark, "test"))))
     assert not [number for number, row in clean.items() if any(part in row["text"] for part in keys + web_token.split("."))]
     assert all(clean[number]["text"] == texts[number] for number in range(33, len(texts)))
 
@@ -222,7 +232,7 @@ def test_short_passwords_with_signs_are_hidden(spark):
     texts = [f"{words(rng, 9)} {ways[number % 5 if number < 40 else 0].format(secret)} {words(rng, 5)}" for number, secret in enumerate(hidden)]
     texts += [f"{words(rng, 10)} thretionantionshon 4917085256960696 password: the {words(rng, 5)} the" for _ in range(60)]
     docs = documents(spark, texts)
-    found = secrets.scan(docs)
+    found = secrets.scan(docs, Scratch(spark, "test"))
     assert {(row["doc_id"], row["value"]) for row in found.collect()} == set(enumerate(hidden))
     assert all(secret in texts[row["doc_id"]].split()[row["word"]] for row in found.collect() for secret in [row["value"].split()[0]])
     clean = by_id(secrets.redacted(docs, found))
