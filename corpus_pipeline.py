@@ -40,14 +40,15 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Leave each long passage only in the first document that has it; documents with nothing else go."""
     scratch = Scratch(spark, "passages")
     passages = scratch.store(repeated_passages.repeated_passages(docs, scratch), "passages")
-    cut = repeated_passages.without_passages(docs.withColumn("_whole", F.col("text")), passages)
-    emptied = (F.trim("text") == "") & (F.trim("_whole") != "")
+    cut = repeated_passages.without_passages(docs.withColumn("_filled", F.trim("text") != ""), passages)
+    emptied = (F.trim("text") == "") & F.col("_filled")
     return _measured(cut.where(~F.coalesce(emptied, F.lit(False))), docs)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts."""
-    found = Scratch(spark, "secrets").store(secrets.scan(docs).select("doc_id", "lead", "value"), "found")
+    scratch = Scratch(spark, "secrets")
+    found = scratch.store(secrets.scan(docs, scratch).select("doc_id", "lead", "value"), "found")
     return _measured(secrets.redacted(docs, found), docs)
 
 
