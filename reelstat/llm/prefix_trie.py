@@ -8,13 +8,15 @@ depth and a 128-bit digest that grows turn by turn.
 Subtree totals are rolled up in bands of a fixed number of depths. First each
 node adds its values to its ancestors of the same band. Then, from the deepest
 band up, the completed totals of a band's top nodes go to their ancestors in
-the band above. So a node never turns into more than BAND rows, and there is
-one round for each band, not for each depth.
+the band above. So a node never turns into more rows than a band has depths,
+and there is one round for each band, not for each depth. Bands are as high as
+the root of the greatest depth, which keeps both numbers small.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -23,18 +25,24 @@ from pyspark.sql import functions as F
 
 from reelstat.llm.scratch import Scratch
 
-#: Depths of a band.
-BAND = 8
+#: Depths that a band has at least.
+LEAST_BAND = 8
 #: Ids that are joined to one piece of text before a node's ids are digested.
 PIECE_IDS = 10_000
 NODE = ["depth", "high", "low"]
 EMPTY_DIGEST = hashlib.sha256(b"").hexdigest()
 
 
-def conversation_paths(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+def band_height(turns: DataFrame) -> int:
+    """Depths of a band for these turns: the root of the most turns that a conversation has."""
+    most = turns.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
+    return max(LEAST_BAND, math.isqrt(most) + 1)
+
+
+def conversation_paths(turns: DataFrame, conversations: DataFrame | None, band: int) -> DataFrame:
     """One row per conversation and depth, from the root at depth 0: the node it passes there.
 
-    ``above`` has the digests of the last BAND nodes before it, ``chars`` the
+    ``above`` has the digests of the last ``band`` nodes before it, ``chars`` the
     code points of its last text, and ``ends`` tells whether the conversation
     stops there. A conversation's turns are sorted by one task, which spills
     and keeps only the running digest.
@@ -60,7 +68,7 @@ def conversation_paths(turns: DataFrame, conversations: DataFrame | None = None)
         "conv_id",
         *NODE,
         "chars",
-        F.collect_list(F.struct(*NODE)).over(order.rowsBetween(-BAND, -1)).alias("above"),
+        F.collect_list(F.struct(*NODE)).over(order.rowsBetween(-band, -1)).alias("above"),
         F.lead("depth").over(order).isNull().alias("ends"),
     )
 
@@ -112,26 +120,22 @@ def end_digests(paths: DataFrame) -> DataFrame:
     return pieces.mapInArrow(digest, "depth int, high long, low long, ends_sha256 string")
 
 
-def subtree_totals(nodes: DataFrame, values: list[str], scratch: Scratch) -> DataFrame:
-    """The sum of each of ``values`` over the subtree of every node, by depth bands."""
-    sums = [F.sum(value).alias(value) for value in values]
-    within = F.slice(F.reverse("above"), F.lit(1), F.col("depth") % BAND)
-    own = F.concat(F.array(F.struct(*NODE)), within)
-    totals = nodes.select(F.explode(own).alias("node"), *values).select("node.*", *values).groupBy(*NODE).agg(*sums)
-    totals = scratch.store(totals, "within-bands")
-    deepest = totals.agg(F.max("depth")).first()[0] or 0
-    tops = nodes.where((F.col("depth") % BAND == 0) & (F.col("depth") > 0)).select(*NODE, "above")
-    done = []
-    for band in range(deepest // BAND, -1, -1):
-        inside = totals.where(F.floor(F.col("depth") / BAND) == band)
-        if done:
-            passed = done[-1].join(tops.where(F.col("depth") == (band + 1) * BAND), NODE)
-            passed = passed.select(F.explode("above").alias("node"), *values).select("node.*", *values)
-            inside = inside.unionByName(passed).groupBy(*NODE).agg(*sums)
-        done.append(scratch.store(inside, f"band-{band}"))
-    whole = done[0]
-    for part in done[1:]:
-        whole = whole.unionByName(part)
+def subtree_totals(nodes: DataFrame, values: list[str], band: int, scratch: Scratch) -> DataFrame:
+    """The sum of each of ``values`` over the subtree of every node, by bands of ``band`` depths."""
+    sums, number = [F.sum(value).alias(value) for value in values], F.floor(F.col("depth") / band).cast("int")
+    inside = F.concat(F.array(F.struct(*NODE)), F.slice(F.reverse("above"), F.lit(1), F.col("depth") % band))
+    totals = nodes.select(F.explode(inside).alias("node"), *values).select("node.*", *values).groupBy(*NODE).agg(*sums)
+    totals = scratch.store(totals.withColumn("band", number), "within-bands", "band")
+    tops = nodes.where((F.col("depth") % band == 0) & (F.col("depth") > 0)).select(*NODE, "above", number.alias("band"))
+    tops = scratch.store(tops, "tops", "band")
+    whole = None
+    for at in range(totals.agg(F.max("band")).first()[0] or 0, -1, -1):
+        part = totals.where(F.col("band") == at).drop("band")
+        if whole is not None:
+            passed = below.join(tops.where(F.col("band") == at + 1), NODE).select(F.explode("above").alias("node"), *values)
+            part = part.unionByName(passed.select("node.*", *values)).groupBy(*NODE).agg(*sums)
+        below = scratch.store(part, f"band-{at}")
+        whole = below if whole is None else whole.unionByName(below)
     return whole
 
 
@@ -151,7 +155,8 @@ def prefix_trie(turns: DataFrame, scratch: Scratch, conversations: DataFrame | N
     last text times its members but one. ``ends_sha256`` digests the ids of the
     conversations that stop at the node.
     """
-    paths = scratch.store(conversation_paths(turns, conversations), "paths")
+    band = band_height(turns)
+    paths = scratch.store(conversation_paths(turns, conversations, band), "paths")
     # All members of a node agree in what is above it; the smallest one's row stands for them.
     nodes = paths.groupBy(*NODE).agg(F.min(F.struct("conv_id", "chars", "above")).alias("first"), F.count("*").alias("n_convs"))
     nodes = scratch.store(nodes.select(*NODE, "first.*", "n_convs"), "nodes")
@@ -167,7 +172,7 @@ def prefix_trie(turns: DataFrame, scratch: Scratch, conversations: DataFrame | N
         ((F.col("n_convs") - 1) * F.col("chars")).alias("saved_tokens"),
     )
     valued = scratch.store(valued, "valued")
-    totals = subtree_totals(valued, ["n_leaves", "saved_tokens"], scratch)
+    totals = subtree_totals(valued, ["n_leaves", "saved_tokens"], band, scratch)
     parents = nodes.select(F.struct(*NODE).alias("parent"), F.col("conv_id").alias("parent_conv_id"))
     return (
         valued.drop("n_leaves", "saved_tokens")

@@ -18,8 +18,8 @@ class Scratch:
         self.spark = spark
         self.folder = run_folder(spark, job)
 
-    def store(self, table: DataFrame, name: str) -> DataFrame:
-        """Write a table once and go on from the written copy."""
+    def store(self, table: DataFrame, name: str, *parts_by: str) -> DataFrame:
+        """Write a table once and go on from the written copy; with ``parts_by``, later filters on these columns read only their parts."""
         path = f"{self.folder}/{name}"
-        table.write.parquet(path)
+        table.write.partitionBy(*parts_by).parquet(path)
         return self.spark.read.schema(table.schema).parquet(path)

@@ -45,9 +45,10 @@ def made_up_turns():
     return turns + [(501, 1, "user", "long " * 50_000, "x", "y")]
 
 
-@pytest.mark.parametrize("piece_ids", [3, 10_000])
-def test_every_node_equals_the_plain_trie(spark, monkeypatch, piece_ids):
+@pytest.mark.parametrize("piece_ids, band", [(3, 2), (10_000, 8)])
+def test_every_node_equals_the_plain_trie(spark, monkeypatch, piece_ids, band):
     monkeypatch.setattr(prefix_trie, "PIECE_IDS", piece_ids)
+    monkeypatch.setattr(prefix_trie, "LEAST_BAND", band)
     turns, silent = made_up_turns(), [900, 901]
     ids = spark.createDataFrame([(conv_id,) for conv_id in [*silent, 5]], "conv_id long")
     got = prefix_trie.prefix_trie(spark.createDataFrame(turns, SCHEMA), Scratch(spark, "test"), ids)
