@@ -6,14 +6,17 @@ The default suite has 24 checks: 5 not-null, 3 uniqueness, 12 required-column,
 is never null, and a missing column or empty table gives a failed row instead
 of an error, so every check always runs.
 
-Each table is scanned once: its null counts, row count and distinct-key count
-are computed in a single aggregation, then unpivoted into report rows.
-Column checks read only the schema.
+Each table is scanned once: its null counts, row count, distinct-key count and
+newest date are computed in a single aggregation, then unpivoted into report
+rows. Column checks read only the schema. Of tables that are stored in parts,
+each part's counts can be kept with it and summed (``part_measures``,
+``stored_table_checks``), so that a daily run reads only the parts it changed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,46 +64,60 @@ def _missing() -> Column:
     return F.lit(None).cast("bigint")
 
 
-def _table_checks(name: str, df: DataFrame, *, nulls: bool, unique: bool, rows: bool) -> DataFrame | None:
-    """Not-null, uniqueness and row-count rows of one table from one aggregation."""
-    cols = set(df.columns)
-    aggs: dict[str, Column] = {"_rows": F.count(F.lit(1))}
-    entries: list[tuple[str, str, str, int, str]] = []
+def _table_aggregates(name: str, columns: Iterable[str]) -> dict[str, Column]:
+    """What the data checks of a table need to know, each as an aggregate."""
+    cols, keys = set(columns), UNIQUE[name]
+    aggs = {"_rows": F.count(F.lit(1))} | {f"_null_{c}": F.count_if(F.col(c).isNull()) for c in NOT_NULL[name] if c in cols}
+    if all(k in cols for k in keys):
+        # A struct key counts null parts as equal values; a plain
+        # multi-column distinct count would skip rows holding a null.
+        aggs["_distinct"] = F.count_distinct(F.struct(*keys))
+    if name == FRESHNESS_TABLE and FRESHNESS_COLUMN in cols:
+        aggs["_newest"] = F.max(FRESHNESS_COLUMN)
+    return aggs
+
+
+def _table_checks(name: str, df: DataFrame, *, nulls: bool, unique: bool, rows: bool, as_of: str | None = None) -> DataFrame:
+    """Not-null, uniqueness, row-count and, with ``as_of``, freshness rows of one table from one aggregation."""
+    aggs = _table_aggregates(name, df.columns)
+    wanted = {metric: agg for metric, agg in aggs.items() if unique or metric != "_distinct"}
+    return _checks_of(name, df.agg(*[v.alias(k) for k, v in wanted.items()]), nulls=nulls, unique=unique, rows=rows, as_of=as_of)
+
+
+def _checks_of(name: str, stats: DataFrame, *, nulls: bool, unique: bool, rows: bool, as_of: str | None) -> DataFrame:
+    """Check rows from a table's aggregates; those of missing columns fail."""
+    known = lambda metric: F.col(metric) if metric in stats.columns else _missing()
+    out = []
     if nulls:
-        for c in NOT_NULL.get(name, []):
-            if c in cols:
-                aggs[f"_null_{c}"] = F.count_if(F.col(c).isNull())
-            entries.append(("not_null", c, f"_null_{c}", 0, "le"))
-    if unique and name in UNIQUE:
-        keys = UNIQUE[name]
-        if all(k in cols for k in keys):
-            # A struct key counts null parts as equal values; a plain
-            # multi-column distinct count would skip rows holding a null.
-            aggs["_distinct"] = F.count_distinct(F.struct(*keys))
-        entries.append(("unique", ",".join(keys), "_distinct", 0, "le"))
-    if rows and name in MIN_ROWS:
-        entries.append(("min_rows", "*", "_rows", MIN_ROWS[name], "ge"))
-    if not entries:
-        return None
-    stats = df.agg(*[v.alias(k) for k, v in aggs.items()])
-    rows_out = []
-    for check, target, metric, threshold, op in entries:
-        if metric not in aggs:
-            observed = _missing()
-        elif check == "unique":
-            observed = F.col("_rows") - F.col("_distinct")
-        else:
-            observed = F.col(metric)
-        rows_out.append(_row(name, check, target, observed, threshold, op))
-    return stats.select(F.explode(F.array(*rows_out)).alias("r")).select("r.*")
-
-
-def _union(parts: Sequence[DataFrame | None]) -> DataFrame:
-    present = [p for p in parts if p is not None]
-    out = present[0]
-    for p in present[1:]:
-        out = out.unionByName(p)
-    return out
+        out += [_row(name, "not_null", c, known(f"_null_{c}"), 0, "le") for c in NOT_NULL[name]]
+    if unique:
+        out.append(_row(name, "unique", ",".join(UNIQUE[name]), F.col("_rows") - known("_distinct"), 0, "le"))
+    if rows:
+        out.append(_row(name, "min_rows", "*", F.col("_rows"), MIN_ROWS[name], "ge"))
+    if as_of and name == FRESHNESS_TABLE:
+        age = F.datediff(F.lit(as_of).cast("date"), F.col("_newest")) if "_newest" in stats.columns else _missing()
+        out.append(_row(name, "freshness", FRESHNESS_COLUMN, age, FRESHNESS_MAX_DAYS, "le"))
+    return stats.select(F.explode(F.array(*out)).alias("r")).select("r.*")
+
+
+def part_measures(name: str) -> dict[str, Column]:
+    """Aggregates to keep with each part of a stored table. No key is in two parts, so they add up to those of the table."""
+    aggs = _table_aggregates(name, REQUIRED_COLUMNS[name])
+    return {metric: agg for metric, agg in aggs.items() if metric not in ("_rows", "_newest")}
+
+
+def stored_table_checks(spark: SparkSession, name: str, parts: Mapping[str, Mapping], as_of: str) -> DataFrame:
+    """A table's data checks from what is kept with its parts, without reading it."""
+    measures = part_measures(name)
+    totals = {"_rows": sum(part["rows"] for part in parts.values())} | {metric: sum(part[metric] for part in parts.values()) for metric in measures}
+    days = [part.partition("=")[2] for part in parts if part.startswith(f"{FRESHNESS_COLUMN}=") and "__HIVE" not in part]
+    schema = ", ".join([*(f"{metric} long" for metric in totals), "_newest string"])
+    stats = spark.createDataFrame([(*totals.values(), max(days, default=None))], schema)
+    return _checks_of(name, stats.withColumn("_newest", F.col("_newest").cast("date")), nulls=True, unique=True, rows=True, as_of=as_of)
+
+
+def _union(parts: Sequence[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
 
 
 def not_null_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -138,9 +155,20 @@ def freshness_check(fact: DataFrame, as_of: str, max_days: int = FRESHNESS_MAX_D
 
 
 def quality_report(spark: SparkSession, tables: Mapping[str, DataFrame], as_of: str) -> DataFrame:
-    """All 24 checks; each table is aggregated once for its data checks."""
-    data_checks = [_table_checks(n, tables[n], nulls=True, unique=True, rows=True) for n in TABLE_ORDER]
-    return _union([*data_checks, column_checks(spark, tables), freshness_check(tables[FRESHNESS_TABLE], as_of)])
+    """All 24 checks; each table is aggregated once."""
+    data_checks = [_table_checks(n, tables[n], nulls=True, unique=True, rows=True, as_of=as_of) for n in TABLE_ORDER]
+    return _union([*data_checks, column_checks(spark, tables)])
+
+
+def stored_quality_report(spark: SparkSession, dim_media: DataFrame, parts: Mapping[str, Mapping[str, Mapping]], as_of: str) -> DataFrame:
+    """All 24 checks of tables stored in parts; only ``dim_media``, one row per video, is read.
+
+    ``parts`` has the parts of each other table with what ``part_measures`` keeps.
+    """
+    tables = {name: spark.createDataFrame([], ", ".join(f"{c} string" for c in REQUIRED_COLUMNS[name])) for name in parts}
+    stored = [stored_table_checks(spark, name, parts[name], as_of) for name in parts]
+    media = _table_checks("dim_media", dim_media, nulls=True, unique=True, rows=True)
+    return _union([media, *stored, column_checks(spark, tables | {"dim_media": dim_media})])
 
 
 def quality_verdict(report: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ Returns one row per step with the number of rows it produced.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,6 @@ from reelstat.plans.refresh import DEFAULT_AS_OF, validated_refresh
 from reelstat.schemas import MEDIA_SNAPSHOT, VIEW_EVENT
 from reelstat.sources import raw_store, snapshot_store
 from reelstat.sources.tables import Tables
-from reelstat.sources.versioned import new_version_name
 from reelstat.workspace import run_folder
 
 RUN_SUMMARY = T.StructType([T.StructField("step", T.StringType()), T.StructField("rows", T.LongType())])
@@ -62,7 +62,7 @@ def daily_run(
 
     # What a run derives goes to folders of its own, so a rerun adds nothing twice
     # and a blocked run leaves nothing in the way.
-    derived = f"{work}/runs/{new_version_name()}"
+    derived = f"{work}/runs/{uuid.uuid4().hex}"
     raw = f"{work}/raw"
     ingest.land_pulls(spark, t.event_pages(), registry, raw, f"{work}/cursors", saved_at)
     new_events = landed_pulls_as_events(ingest.read_landed_pulls(spark, raw))

@@ -36,7 +36,7 @@ class RefreshResult:
 
 def publish(spark: SparkSession, staged: str, target: str) -> str:
     """Make a staged star-schema folder the target's newest committed version."""
-    version = f"{target}/{versioned.new_version_name()}"
+    version = f"{target}/{versioned.new_version_name(spark, target)}"
     if not fs.rename(spark, staged, version):
         star = read_star_schema(spark, staged)
         write_star_schema(star, version, mode="errorifexists")

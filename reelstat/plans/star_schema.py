@@ -2,14 +2,13 @@
 
 A star-schema folder holds ``dim_media``, ``dim_visitor`` and
 ``fact_media_engagement`` as Parquet; the fact is partitioned by ``date`` so
-daily jobs and merges touch only the days they need. Row counts are taken
-with ``observe`` while the tables are written, so no second pass is needed.
+daily jobs and merges touch only the days they need. Rows are counted from the
+footers of the written files, so a stage that ran twice counts once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from reelstat.operators.star import StarSchema, build_star_schema
 from reelstat.schemas import DIM_MEDIA_COLUMNS, DIM_VISITOR, FACT, FACT_KEYS, SNAPSHOT_FIELDS, STAR_TABLE_COUNTS
@@ -23,15 +22,12 @@ FACT_COLUMNS = [*FACT_KEYS, "watched_percent"]
 
 
 def _write(df: DataFrame, path: str, mode: str, partition_by: list[str] | None = None) -> int:
-    obs = Observation()
-    out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    if partition_by:
-        out = out.hint("rebalance", *partition_by)
+    out = df.hint("rebalance", *partition_by) if partition_by else df
     writer = out.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return int(obs.get["rows"])
+    return df.sparkSession.read.schema(df.schema).parquet(path).count()
 
 
 def write_star_schema(star: StarSchema, folder: str, mode: str = "overwrite") -> dict[str, int]:
@@ -81,7 +77,7 @@ def full_reload(
     are no longer current. Returns the rebuilt tables read back and the version
     path.
     """
-    version = f"{state_root}/{versioned.new_version_name()}"
+    version = f"{state_root}/{versioned.new_version_name(spark, state_root)}"
     typed = model.typed_events(events)
     star = StarSchema(
         dim_media=model.dim_media(snapshots),

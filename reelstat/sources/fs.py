@@ -6,6 +6,7 @@ the cluster is configured for, from the Spark driver.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -35,6 +36,14 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in ``path`` (empty when it does not exist)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create (or replace) a small text file, such as a commit marker."""
     fs, p = _fs(spark, path)
@@ -67,3 +76,19 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     if not here.rename(s, d):
         raise OSError(f"could not move {src} to {dst}")
     return True
+
+
+def rename_new(spark: SparkSession, src: str, dst: str) -> bool:
+    """Give a file a name that is still free; False, and nothing moves, when it is taken."""
+    context, hadoop = spark.sparkContext, spark.sparkContext._jvm.org.apache.hadoop.fs
+    source, target = hadoop.Path(src), hadoop.Path(dst)
+    files = hadoop.FileContext.getFileContext(source.getFileSystem(context._jsc.hadoopConfiguration()).getUri(), context._jsc.hadoopConfiguration())
+    options = context._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+    options[0] = getattr(hadoop, "Options$Rename").NONE
+    try:
+        files.rename(source, target, options)
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() == "FileAlreadyExistsException":
+            return False
+        raise
+    return True

@@ -1,6 +1,7 @@
 """Tables published as immutable versions with a commit marker.
 
-A version is written to its own folder ``<root>/v-<sequence>-<id>`` and
+A version is written to its own folder ``<root>/v-<number>-<id>``, numbered
+from the last committed one, so that clocks play no part in the order. It
 becomes visible only when its ``_COMMITTED`` marker is written, after all of
 its data. Readers take the newest committed version, so they never see a
 half-written table or tables from two different runs, and a failed run leaves
@@ -9,7 +10,6 @@ the current version as it was. Nothing is ever rewritten in place.
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +19,11 @@ from reelstat.sources import fs
 MARKER = "_COMMITTED"
 
 
-def new_version_name() -> str:
-    return f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def new_version_name(spark: SparkSession, root: str) -> str:
+    """A name for the version after the last committed one below ``root``."""
+    versions = committed_versions(spark, root)
+    number = int(versions[-1].split("-")[1]) + 1 if versions else 1
+    return f"v-{number:020d}-{uuid.uuid4().hex[:8]}"
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[str]:
@@ -39,7 +42,7 @@ def commit(spark: SparkSession, version_path: str, note: str = "") -> None:
 
 def write_version(spark: SparkSession, root: str, df: DataFrame, partition_by=None, fmt: str = "parquet") -> str:
     """Write ``df`` as a new committed version of a single table; returns its path."""
-    path = f"{root}/{new_version_name()}"
+    path = f"{root}/{new_version_name(spark, root)}"
     writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
