@@ -227,3 +227,7 @@ def quality_report(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS
 
 def quality_verdict(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return quality.quality_verdict(quality_report(spark, tables_dir, as_of))
+
+
+def media_version_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return media_history.media_version_engagement(fact_media_engagement(spark, tables_dir), dim_media_history(spark, tables_dir))

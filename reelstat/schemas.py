@@ -59,6 +59,20 @@ PAGE_EVENT = T.StructType(
     ]
 )
 
+# Stored page of the events API, one row per request attempt.
+EVENT_PAGE = T.StructType(
+    [
+        T.StructField("fetch_id", T.LongType()),
+        T.StructField("pull_id", T.LongType()),
+        T.StructField("media_id", T.StringType()),
+        T.StructField("run_date", T.DateType()),
+        T.StructField("page", T.IntegerType()),
+        T.StructField("attempt", T.IntegerType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
 SNAPSHOT_FIELDS = T.StructType(
     [
         T.StructField("media_id", T.StringType()),
