@@ -35,15 +35,17 @@ SEQUENCE_TOKENS = 2048
 STEPS = 64
 PATTERN_DOCUMENTS = 4
 END_ID = 0
+#: Words whose ids a Python worker remembers at least; it holds up to twice as many.
+REMEMBERED_WORDS = 600_000
 
 
 class _Words:
     """Packed ids of recent words. Tokens never span white space, so words encode alone."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.packed = Recent(lambda word: self._encoded([word])[0])
+        self.packed = Recent(lambda word: self._encoded([word])[0], remembered)
 
     def _encoded(self, words: list[str]) -> list[bytes]:
         return [array("I", found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
@@ -57,15 +59,15 @@ class _Words:
 
 
 @lru_cache(maxsize=2)
-def _words(path: str) -> _Words:
+def _words(path: str, remembered: int) -> _Words:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return _Words(path)
+    return _Words(path, remembered)
 
 
 PIECES = "doc_id long, piece int, start long, length int, ids_crc32 long, part int, nth long, ids array<int>"
 
 
-def token_pieces(docs: DataFrame, vocabulary: str, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+def token_pieces(docs: DataFrame, vocabulary: str, sequence_tokens: int = SEQUENCE_TOKENS, remembered_words: int = REMEMBERED_WORDS) -> DataFrame:
     """Token ids of every document, ended by id 0 and cut where longer than a sequence.
 
     ``part, nth`` number the pieces of each length within a task. Null texts
@@ -78,7 +80,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, sequence_tokens: int = SEQUEN
             for first in range(0, batch.num_rows, SLICE_ROWS):
                 rows, packed = [], []
                 for doc_id, text in zip(*(column.to_pylist() for column in batch.slice(first, SLICE_ROWS).columns)):
-                    ids = _words(vocabulary).packed_ids(text or "") + END_ID.to_bytes(4, "little")
+                    ids = _words(vocabulary, remembered_words).packed_ids(text or "") + END_ID.to_bytes(4, "little")
                     for number, start in enumerate(range(0, len(ids), size)):
                         piece = ids[start : start + size]
                         length = len(piece) // 4
@@ -187,13 +189,16 @@ def packing_plan(histogram: np.ndarray) -> list[tuple[int, int, int, int, int, i
     return plan
 
 
-def pack(docs: DataFrame, vocabulary: str, scratch: Scratch, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack(
+    docs: DataFrame, vocabulary: str, scratch: Scratch, sequence_tokens: int = SEQUENCE_TOKENS, remembered_words: int = REMEMBERED_WORDS
+) -> DataFrame:
     """Every piece of every document with its ``ids``, ``sequence_id`` and ``offset`` there.
 
     No sequence has gaps or overlaps. Equal documents are packed one by one;
-    an empty table gives an empty result. Further columns are not read.
+    an empty table gives an empty result. Further columns are not read. With
+    fewer ``remembered_words`` workers need less memory and more time.
     """
-    pieces = scratch.store(token_pieces(docs, vocabulary, sequence_tokens), "pieces")
+    pieces = scratch.store(token_pieces(docs, vocabulary, sequence_tokens, remembered_words), "pieces")
     counts = scratch.store(pieces.groupBy("length", "part").agg(F.count("*").alias("pieces")), "counts")
     histogram = np.zeros(sequence_tokens + 1, np.int64)
     for length, number in counts.groupBy("length").agg(F.sum("pieces")).collect():

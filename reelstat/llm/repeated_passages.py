@@ -168,17 +168,19 @@ def repeated_passages(docs: DataFrame, scratch: Scratch) -> DataFrame:
     matches = _joined(matches, ["doc_id", "first_doc_id", "shift"], "reach_left", "reach_right").select(
         "doc_id", "first_doc_id", "shift", F.col("reach_left").alias("low"), F.col("reach_right").alias("high")
     )
-    matches = scratch.store(matches, "matches")
-    # Each piece takes the characters next to it along, which tell whether its outer words are whole.
-    # Where the other text begins later, spaces stand in for what it lacks.
-    piece = "substring(concat(' ', {0}), greatest({1}, 0) + 1, high - low + 2 + least({1}, 0))"
-    first_texts = docs.select(F.col("doc_id").alias("first_doc_id"), F.col("text").alias("first_text"))
-    pieces = matches.join(first_texts, "first_doc_id").select(
-        "doc_id", "first_doc_id", "low", "high", F.expr(f"concat(repeat(' ', shift - low), {piece.format('first_text', 'low - shift')})").alias("theirs")
-    )
-    pieces = pieces.join(docs.select("doc_id", "text"), "doc_id").select(
-        "doc_id", "first_doc_id", "low", F.expr(piece.format("text", "low")).alias("ours"), "theirs"
+    matches = scratch.store(matches.withColumn("match", F.monotonically_increasing_id()), "matches")
+    # Both pieces of a match are asked for in one table, so whole texts are shuffled once; the pieces then meet by match.
+    match = ["match", "doc_id", "first_doc_id", "low"]
+    size = (F.col("high") - F.col("low")).alias("size")
+    wanted = matches.select(*match, F.col("doc_id").alias("text_id"), F.lit(True).alias("own"), F.col("low").alias("at"), size).unionByName(
+        matches.select(*match, F.col("first_doc_id").alias("text_id"), F.lit(False).alias("own"), (F.col("low") - F.col("shift")).alias("at"), size)
     )
+    # Each piece takes the characters next to it along, which tell whether its outer words are whole.
+    # Where a text begins later, spaces stand in for what it lacks.
+    piece = F.expr("concat(repeat(' ', -at), substring(concat(' ', text), greatest(at, 0) + 1, size + 2 + least(at, 0)))")
+    pieces = wanted.join(docs.select(F.col("doc_id").alias("text_id"), "text"), "text_id").select(*match, "own", piece.alias("piece"))
+    pieces = pieces.groupBy(*match).agg(F.max(F.when(F.col("own"), F.col("piece"))).alias("ours"), F.max(F.when(~F.col("own"), F.col("piece"))).alias("theirs"))
+    pieces = pieces.select("doc_id", "first_doc_id", "low", "ours", "theirs")
 
     def each(doc_id: int, first_doc_id: int, low: int, ours: str, theirs: str) -> Iterable[tuple]:
         runs = equal_runs(ours, theirs)
