@@ -17,6 +17,10 @@ from reelstat.llm.scratch import Scratch
 from reelstat.sources.tables import read_table
 
 
+#: Words that workers remember while packing; they serve all stages, so this leaves memory for the others.
+REMEMBERED_WORDS = 200_000
+
+
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any letter; documents that lack a label get the predicted one.
 
@@ -55,7 +59,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents with their place in the training sequences."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY_FILE)
-    return packing.pack(docs, vocabulary, Scratch(spark, "packing"))
+    return packing.pack(docs, vocabulary, Scratch(spark, "packing"), remembered_words=REMEMBERED_WORDS)
 
 
 def _measured(changed: DataFrame, docs: DataFrame) -> DataFrame:
