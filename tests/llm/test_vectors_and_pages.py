@@ -78,3 +78,64 @@ def test_main_text_without_marked_and_repeated_blocks(spark):
     assert got[4]["text"] == "Other words that the first page lacks"
     assert (got[5]["text"], got[6]["text"], got[5]["n_chars"]) == ("", "", 0)
     assert all(row["n_chars"] == len(row["text"]) for row in got.values())
+
+
+def extracted(spark, *pages):
+    rows = [(number, "http://site.test/", page) for number, page in enumerate(pages)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return [row["text"] for row in page_text.main_text(table, Scratch(spark, "test")).orderBy("page_id").collect()]
+
+
+def main_blocks(page):
+    blocks, marked, within = page_text.page_blocks(page)
+    return [block for block, boilerplate, inside in zip(blocks, marked, within) if not boilerplate and (inside or not any(within))]
+
+
+def test_elements_around_the_article_are_no_boilerplate():
+    article = "<article><p>The whole story</p><div class='share'>Tell friends</div></article>"
+    for around in ['div class="content with-sidebar"', 'div class="no-sidebar"', 'div class="layout sidebar-left"', "form", 'section id="nav-page"']:
+        page = f"<nav>Home</nav><{around}>{article}<div class='sidebar'>More</div></{around.split()[0]}><footer>End</footer>"
+        assert main_blocks(page) == ["The whole story"], around
+    assert main_blocks('<div class="no-sidebar"><main>Text</main></div>') == ["Text"]
+    assert main_blocks('<div>The long text of this page</div><div class="promo"><article>Teaser</article></div>') == ["The long text of this page"]
+    assert main_blocks('<article>Short</article><div class="comments"><article>A much longer comment</article></div>') == ["Short"]
+    assert main_blocks("<div>Text</div><aside><article>A much longer teaser than the text</article></aside>") == ["Text"]
+
+
+def test_quotes_and_missing_end_tags():
+    assert main_blocks("""<p class="a"">One</p><p title=it's>Two</p><p title='>'>Three</p>""") == ["One", "Two", "Three"]
+    assert main_blocks("<head><meta charset=utf-8><body><p class=ad>Buy<p>One<ul><li class=promo>Buy<li>Two</ul>Three") == ["One", "Two", "Three"]
+    assert main_blocks("<div>a<span class=ad>b<span>c</span>d</span>e</div></div></p>f &lt; g") == ["a", "e", "f < g"]
+
+
+def test_versions_of_one_page_keep_their_text(spark):
+    lines = [" ".join(f"w{line}x{word}" for word in range(12)) for line in range(12)]
+    page = lambda *texts: "".join(f"<p>{text}</p>" for text in texts)
+    changed = [*lines[:5], "one line was written anew for this version", *lines[6:]]
+    assert extracted(spark, page(*lines), page(*changed), page(*lines)) == ["\n".join(lines), "\n".join(changed), "\n".join(lines)]
+
+
+def test_repeated_runs_equal_brute_force(spark):
+    rng = np.random.default_rng(3)
+    shared = [" ".join(rng.choice(list("abcdefgh"), size)) + " end" for size in (9, 12, 7, 20)]
+    pages = []
+    for number in range(12):
+        own = [" ".join(f"p{number}w{word}" for word in rng.integers(0, 99, 30)) for _ in range(3)]
+        pages.append([own[0], *rng.permutation(shared)[: rng.integers(0, 4)].tolist(), *own[1:]])
+    size = page_text.RUN_WORDS
+    runs = [[tuple(words[at : at + size]) for at in range(len(words) - size + 1)] for words in (" ".join(page).split() for page in pages)]
+    expected = []
+    for number, page in enumerate(pages):
+        others = {run for other, found in enumerate(runs) if other != number for run in found}
+        covered = {at + step for at, run in enumerate(runs[number]) if run in others for step in range(size)}
+        kept, start = [], 0
+        for block in page:
+            end = start + len(block.split())
+            kept += [block] if set(range(start, end)) - covered else []
+            start = end
+        expected.append("\n".join(kept))
+    assert extracted(spark, *("".join(f"<div>{block}</div>" for block in page) for page in pages)) == expected
+
+
+def test_no_pages_give_no_texts(spark):
+    assert page_text.main_text(spark.createDataFrame([], "page_id long, url string, html string"), Scratch(spark, "test")).count() == 0
