@@ -32,6 +32,8 @@ MIN_WORDS = 50
 #: Together they span MIN_WORDS, so every repeated passage keeps a suffix.
 SORT_WORDS = 20
 WINDOW = MIN_WORDS - SORT_WORDS + 1
+#: Bits of the table that notes which documents have matches; a row holds 64 of them, so its size has a bound.
+NOTED_BITS = 1 << 24
 _FACTOR, _MIXER = 0x9E3779B97F4A7C15, 0xFF51AFD7ED558CCD
 
 
@@ -141,6 +143,19 @@ def _joined(spans: DataFrame, keys: list[str], start: str, end: str, *more: Colu
     )
 
 
+def _apart_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Documents whose ``doc_id`` is in ``ids``, with a few others, and all the rest, told apart without a shuffle of texts.
+
+    Every id sets one bit of a table that all tasks get. Ids that share a bit
+    make the first part larger, never smaller.
+    """
+    word = F.expr(f"shiftright(pmod(xxhash64(doc_id), {NOTED_BITS}L), 6)")
+    place = F.expr("cast(pmod(xxhash64(doc_id), 64L) as int)")
+    noted = ids.select(word.alias("_word"), place.alias("_place")).groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _place))").alias("_bits"))
+    found = (word == F.col("_word")) & (F.getbit("_bits", place) == 1)
+    return docs.join(F.broadcast(noted), found, "left_semi"), docs.join(F.broadcast(noted), found, "left_anti")
+
+
 def repeated_passages(docs: DataFrame, scratch: Scratch) -> DataFrame:
     """``doc_id, start, end, first_doc_id``: passages that a document with a smaller id has too.
 
@@ -178,7 +193,8 @@ def repeated_passages(docs: DataFrame, scratch: Scratch) -> DataFrame:
     # Each piece takes the characters next to it along, which tell whether its outer words are whole.
     # Where a text begins later, spaces stand in for what it lacks.
     piece = F.expr("concat(repeat(' ', -at), substring(concat(' ', text), greatest(at, 0) + 1, size + 2 + least(at, 0)))")
-    pieces = wanted.join(docs.select(F.col("doc_id").alias("text_id"), "text"), "text_id").select(*match, "own", piece.alias("piece"))
+    matched, _ = _apart_by_ids(docs.select("doc_id", "text"), matches.select("doc_id").unionByName(matches.select(F.col("first_doc_id").alias("doc_id"))))
+    pieces = wanted.join(matched.withColumnRenamed("doc_id", "text_id"), "text_id").select(*match, "own", piece.alias("piece"))
     pieces = pieces.groupBy(*match).agg(F.max(F.when(F.col("own"), F.col("piece"))).alias("ours"), F.max(F.when(~F.col("own"), F.col("piece"))).alias("theirs"))
     pieces = pieces.select("doc_id", "first_doc_id", "low", "ours", "theirs")
 
@@ -205,8 +221,9 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
         "array_join(transform(sequence(0, size(_cuts)), i -> substring(text, if(i = 0, 0, _cuts[i - 1].end) + 1,"
         " if(i = size(_cuts), length(text), _cuts[i].start) - if(i = 0, 0, _cuts[i - 1].end))), '')"
     )
-    joined = docs.join(cuts, F.col("doc_id") == F.col("_id"), "left")
-    return joined.withColumn("text", F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(kept)).select(docs.columns)
+    touched, rest = _apart_by_ids(docs, passages)
+    joined = touched.join(cuts, F.col("doc_id") == F.col("_id"), "left")
+    return joined.withColumn("text", F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(kept)).select(docs.columns).unionByName(rest)
 
 
 def passages_across_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
