@@ -2,14 +2,17 @@
 
 Each table hashes a vector to the signs of its products with random
 hyperplanes; vectors at a small angle agree in all signs of at least one table
-almost surely. Vectors that meet in a table are compared by exact cosine in
-double precision, and connected components give the groups.
+almost surely. Larger tables of vectors get more hyperplanes, so that few unlike
+vectors meet, and then more hash tables, so that near ones still do. Vectors that
+meet are compared by exact cosine in double precision, and connected components
+give the groups.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from math import acos, ceil, log, log2, pi
 
 import numpy as np
 import pyarrow as pa
@@ -24,35 +27,48 @@ from reelstat.llm.vectors import has_direction
 from reelstat.sources.tables import read_table
 
 MIN_COSINE = 0.93
-#: A pair at the threshold agrees in one table with probability 0.88 ** PLANES, so
-#: 0.998 of such pairs meet in some table; closer pairs miss each other less often still.
-PLANES = 10
-TABLES = 20
+#: The share of pairs at the threshold that may meet in no table; closer pairs miss each other less often still.
+MISSED = 0.002
 BLOCK_ROWS = 1024
 SEED = 20
 
 
+def hash_sizes(rows: int, min_cosine: float) -> tuple[int, int]:
+    """How many tables, and hyperplanes in each, find near pairs among ``rows`` vectors.
+
+    There are about as many signatures as vectors, so most vectors without near ones meet nobody.
+    Two vectors at an angle a are on one side of a hyperplane with probability 1 - a / pi.
+    """
+    planes = min(30, max(6, ceil(log2(max(rows, 1)))))
+    agree = (1 - acos(min_cosine) / pi) ** planes
+    return (ceil(log(MISSED) / log(1 - agree)) if agree < 1 else 1), planes
+
+
 @lru_cache(maxsize=8)
-def _hyperplanes(size: int) -> np.ndarray:
-    return np.random.default_rng([SEED, size]).standard_normal((size, TABLES * PLANES))
+def _hyperplanes(size: int, count: int) -> np.ndarray:
+    return np.random.default_rng([SEED, size]).standard_normal((size, count))
 
 
-def _signatures(matrix: np.ndarray) -> np.ndarray:
-    """One integer of PLANES sign bits for each vector and table."""
-    signs = (matrix @ _hyperplanes(matrix.shape[1]) > 0).reshape(len(matrix), TABLES, PLANES)
-    return signs @ (1 << np.arange(PLANES))
+def _signatures(matrix: np.ndarray, tables: int, planes: int) -> np.ndarray:
+    """One integer of ``planes`` sign bits for each vector and table."""
+    signs = (matrix @ _hyperplanes(matrix.shape[1], tables * planes) > 0).reshape(len(matrix), tables, planes)
+    return signs @ (1 << np.arange(planes))
 
 
-def _signed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``vec_id, signs`` for batches of ``vec_id, embedding``; lengths may differ between rows."""
-    for batch in batches:
-        column = batch.column("embedding")
-        sizes = column.value_lengths().to_numpy(zero_copy_only=False)
-        for size in np.unique(sizes):
-            part = batch.filter(pa.array(sizes == size))
-            signs = _signatures(vectors(pa.chunked_array([part.column("embedding")]))).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(signs) + 1, dtype=np.int32) * TABLES), pa.array(signs.ravel()))
-            yield pa.RecordBatch.from_arrays([part.column("vec_id"), lists], ["vec_id", "signs"])
+def _signed(classes: DataFrame, tables: int, planes: int) -> DataFrame:
+    """``vec_id, signs`` for rows of ``vec_id, embedding``; lengths may differ between rows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch.column("embedding")
+            sizes = column.value_lengths().to_numpy(zero_copy_only=False)
+            for size in np.unique(sizes):
+                part = batch.filter(pa.array(sizes == size))
+                signs = _signatures(vectors(pa.chunked_array([part.column("embedding")])), tables, planes).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(signs) + 1, dtype=np.int32) * tables), pa.array(signs.ravel()))
+                yield pa.RecordBatch.from_arrays([part.column("vec_id"), lists], ["vec_id", "signs"])
+
+    return classes.select("vec_id", "embedding").mapInArrow(run, "vec_id long, signs array<int>")
 
 
 def _links_in_group(group: pa.Table, min_cosine: float) -> Iterator[tuple[list, list, list]]:
@@ -100,9 +116,7 @@ def near_vectors(table: DataFrame, scratch: Scratch, min_cosine: float = MIN_COS
     classes = scratch.store(
         comparable.groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("size")), "classes"
     )
-    signed = scratch.store(
-        classes.select("vec_id", "embedding").mapInArrow(_signed_batches, "vec_id long, signs array<int>").join(classes, "vec_id"), "signed"
-    )
+    signed = scratch.store(_signed(classes, *hash_sizes(classes.count(), min_cosine)).join(classes, "vec_id"), "signed")
     keyed = signed.select("vec_id", "label", F.size("embedding").alias("width"), F.posexplode("signs").alias("table", "sign"))
     keyed = keyed.select("vec_id", "table", F.xxhash64("label", "width", "table", "sign").alias("key"))
     units = in_block_pairs(keyed, "key", F.col("vec_id"), BLOCK_ROWS).join(

@@ -9,7 +9,8 @@ fingerprints differ in at most ``d`` of their bits, then from some segment on
 every run of consecutive segments stays within its share of ``d`` (one segment
 within d/m, two within 2d/m, and so on). Such a chain leaves most of its
 segments equal, so pairs are looked up by the equal segments, then the whole
-chain is checked, which ends in the full bit distance.
+chain is checked, which ends in the full bit distance. Larger tables use rings
+whose chains leave more bits equal, so few unlike fingerprints meet at any size.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import combinations, islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +34,8 @@ from reelstat.sources.tables import read_table
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
-#: Equal parts of the 64-bit fingerprint, and how many of them a chain looks up.
-SEGMENTS = 8
-CHAIN = 5
+#: How many times likelier unlike texts agree in a lookup than random bits would.
+ALIKE = 8
 HASH_SEED = 42
 BLOCK_ROWS = 2048
 _CHUNK = 1 << 16
@@ -68,27 +69,61 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     return map_rows(docs.select("doc_id", "text"), each, "doc_id long, fingerprint long")
 
 
-def _segment(position: int) -> int:
-    """The bits of one segment of the ring."""
-    width = 64 // SEGMENTS
-    return ((1 << width) - 1) << (width * (position % SEGMENTS))
+class Ring(NamedTuple):
+    """A way to cut fingerprints: how many segments lie on the ring, and how many of them a chain looks up."""
 
+    segments: int
+    chain: int
 
-def lookups(max_bits: int) -> list[tuple[int, int]]:
+    def bits(self, position: int) -> int:
+        """The bits of one segment; widths differ by one at most."""
+        at = position % self.segments
+        start, end = 64 * at // self.segments, 64 * (at + 1) // self.segments
+        return (1 << end) - (1 << start)
+
+    def unequal(self, max_bits: int) -> int:
+        """How many segments of a chain may differ."""
+        return self.chain * max_bits // self.segments
+
+    def equal_bits(self, max_bits: int) -> int:
+        """The least number of bits that a lookup compares."""
+        return (self.chain - self.unequal(max_bits)) * (64 // self.segments)
+
+    def lookup_count(self, max_bits: int) -> int:
+        """The length of ``lookups``, counted without listing them."""
+        ways = [1] + [0] * self.unequal(max_bits)
+        for n in range(1, self.chain + 1):
+            for unequal in range(min(len(ways) - 1, n * max_bits // self.segments), 0, -1):
+                ways[unequal] += ways[unequal - 1]
+        return self.segments * ways[-1]
+
+
+def ring_for(rows: int, max_bits: int) -> Ring:
+    """The ring that finds near fingerprints among ``rows`` with the least work.
+
+    Each lookup costs one row, and one more for each fingerprint that it meets by chance.
+    """
+
+    def work(ring: Ring) -> float:
+        return ring.lookup_count(max_bits) * (1 + ALIKE * rows / 2 ** ring.equal_bits(max_bits))
+
+    return min((Ring(segments, chain) for segments in range(max_bits + 1, max_bits + 9) for chain in range(1, segments + 1)), key=work)
+
+
+def lookups(ring: Ring, max_bits: int) -> list[tuple[int, int]]:
     """``(first segment, bits that must be equal)`` for each form a chain can take.
 
     A form names the segments of the chain that may differ; among the first n
     there are never more of them than n's share of the distance.
     """
-    spare = CHAIN * max_bits // SEGMENTS
     forms = [
         unequal
-        for unequal in combinations(range(CHAIN), spare)
-        if all(sum(at < n for at in unequal) <= n * max_bits // SEGMENTS for n in range(1, CHAIN + 1))
+        for unequal in combinations(range(ring.chain), ring.unequal(max_bits))
+        if all(sum(at < n for at in unequal) <= n * max_bits // ring.segments for n in range(1, ring.chain + 1))
     ]
     return [
-        (start, sum(_segment(start + at) for at in range(CHAIN) if at not in unequal))
-        for start in range(SEGMENTS)
+        (start, sum(ring.bits(start + at) for at in range(ring.chain) if at not in unequal))
+        for start in range(ring.segments)
         for unequal in forms
     ]
 
@@ -97,24 +132,24 @@ def _signed(bits: int) -> int:
     return bits - (1 << 64) if bits >> 63 else bits
 
 
-def _chain_holds(one: np.uint64, others: np.ndarray, start: int, max_bits: int) -> np.ndarray:
+def _chain_holds(one: np.uint64, others: np.ndarray, ring: Ring, start: int, max_bits: int) -> np.ndarray:
     """Which fingerprints stay within every cumulative budget from ``start``, all around the ring."""
     differing, covered = others ^ one, 0
     holds = np.ones(len(others), bool)
-    for n in range(1, SEGMENTS + 1):
-        covered |= _segment(start + n - 1)
-        holds &= np.bitwise_count(differing & np.uint64(covered)) <= n * max_bits // SEGMENTS
+    for n in range(1, ring.segments + 1):
+        covered |= ring.bits(start + n - 1)
+        holds &= np.bitwise_count(differing & np.uint64(covered)) <= n * max_bits // ring.segments
     return holds
 
 
-def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def near_links(prints: DataFrame, ring: Ring, max_bits: int = MAX_BITS) -> DataFrame:
     """Links ``a, b`` that connect all fingerprints within ``max_bits`` of each other.
 
     ``prints`` has one row per distinct fingerprint with its ``doc_id``. Within
     a set of rows that share looked-up segments, the links found form spanning
     trees: a dense group of n near copies gives n - 1 links, not n * n.
     """
-    forms = lookups(max_bits)
+    forms = lookups(ring, max_bits)
     keys = F.array(*[
         F.struct(F.xxhash64(F.lit(number), F.col("fingerprint").bitwiseAND(F.lit(_signed(equal)))).alias("key"), F.lit(start).alias("start"))
         for number, (start, equal) in enumerate(forms)
@@ -127,7 +162,7 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         for group in sorted_groups(batches, ["key", "low", "high"]):
             ids, start = group.column("doc_id").to_numpy(), group.column("start")[0].as_py()
             bits = group.column("fingerprint").to_numpy().view(np.uint64)
-            one, other = spanning_links(len(ids), lambda at, rest: _chain_holds(bits[at], bits[rest], start, max_bits))
+            one, other = spanning_links(len(ids), lambda at, rest: _chain_holds(bits[at], bits[rest], ring, start, max_bits))
             near += ids[one].tolist()
             far += ids[other].tolist()
             if len(near) > _CHUNK:
@@ -150,7 +185,8 @@ def simhash_groups(
     """
     prints = scratch.store(fingerprints(docs, shingle_words), "fingerprints")
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
-    components = connected_components(near_links(distinct, max_bits), scratch)
+    ring = ring_for(prints.count(), max_bits)
+    components = connected_components(near_links(distinct, ring, max_bits), scratch)
     classes = distinct.join(components, F.col("doc_id") == F.col("node"), "left").select(
         "fingerprint", F.coalesce("component", "doc_id").alias("component_id")
     )

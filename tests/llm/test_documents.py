@@ -63,12 +63,19 @@ def test_simhash_groups_equal_brute_force(spark):
     assert {number: row["component_id"] for number, row in got.items()} == dict(enumerate(group))
 
 
-def test_every_close_pair_shares_a_lookup():
+@pytest.mark.parametrize("rows", [1, 10**5, 10**7, 10**9, 10**11])
+def test_every_close_pair_passes_a_chain_of_the_ring(rows):
     rng = random.Random(5)
-    forms = simhash.lookups(4)
-    for _ in range(3000):
+    ring = simhash.ring_for(rows, 4)
+    forms = simhash.lookups(ring, 4)
+    assert len(forms) == ring.lookup_count(4)
+    assert rows <= 4 * 2 ** min(equal.bit_count() for _, equal in forms)
+    for _ in range(1000):
         differing = sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, 4)))
-        assert any(not differing & equal for _, equal in forms)
+        budgets = lambda start: all(
+            sum((differing & ring.bits(start + at)).bit_count() for at in range(n)) <= n * 4 // ring.segments for n in range(1, ring.segments + 1)
+        )
+        assert any(not differing & equal and budgets(start) for start, equal in forms)
 
 
 def test_byte_pairs_equal_the_library_and_decode_to_the_text(spark, tokenizer_dir):

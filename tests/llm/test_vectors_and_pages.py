@@ -35,6 +35,24 @@ def test_near_vectors_equal_brute_force(spark):
     assert all(got[number]["n_links"] == 0 and got[number]["component_id"] == number for number in got if number >= 1000)
 
 
+def test_hashing_grows_with_the_table():
+    # Pairs at the threshold that meet in some table, and unlike vectors met in all tables together, by random trials.
+    rng = np.random.default_rng(2)
+    one = rng.standard_normal((4000, 16))
+    one /= np.linalg.norm(one, axis=1)[:, None]
+    away = rng.standard_normal((4000, 16))
+    away -= (away * one).sum(axis=1)[:, None] * one
+    near = 0.93 * one + np.sqrt(1 - 0.93**2) * away / np.linalg.norm(away, axis=1)[:, None]
+    shares = []
+    for rows in (10**3, 10**5, 10**7):
+        sizes = embedding_dedup.hash_sizes(rows, 0.93)
+        signs = [embedding_dedup._signatures(matrix, *sizes) for matrix in (one, near)]
+        assert (signs[0] == signs[1]).any(axis=1).mean() > 0.99
+        shares.append(sizes[0] / 2 ** sizes[1])
+    assert shares[0] > 20 * shares[1] > 400 * shares[2]
+    assert embedding_dedup.hash_sizes(0, 1.0)[0] == 1
+
+
 def test_nearest_find_almost_all_neighbours(spark):
     table, rows = vectors(spark)
     found = nearest.nearest(table, table.where("vec_id % 10 = 0"), 5, Scratch(spark, "test")).collect()
