@@ -3,13 +3,15 @@
 Long runs of letters, digits and a few signs are candidates, and so is whatever
 is assigned to a credential's name. Most are words, identifiers or paths. A random forest that learned from labelled findings tells
 them apart by length, by how characters change along the run, by how much of it
-a dictionary covers, by path signs and by the neighbouring words. Candidates,
+a dictionary covers, by path signs, issuers' prefixes and the neighbouring words. Candidates,
 features and predictions are DataFrame expressions and Spark's own forest, so
 no row passes through Python.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -17,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.llm.scratch import Scratch
+from reelstat.llm.secret_examples import examples
 from reelstat.sources.tables import read_table
 
 MIN_LENGTH = 16
@@ -53,7 +56,7 @@ DICTIONARY = (
     "ción dad mente ado ida ando iendo er en re es on st ch in an le la de se he ed ly"
 ).split()
 
-FEATURES = ["length", "digits", "changes", "distinct", "covered", "path", "credential_word", "assigned", "quoted"]
+FEATURES = ["length", "digits", "changes", "distinct", "covered", "path", "credential_word", "assigned", "quoted", "issued"]
 
 
 def findings(docs: DataFrame) -> DataFrame:
@@ -124,19 +127,16 @@ def _features() -> dict[str, Column]:
         | F.regexp_extract("head", LAST_NAME, 1).rlike(CREDENTIAL_WORDS),
         "assigned": assigned,
         "quoted": F.col("head").rlike("[\"'`]$"),
+        "issued": value.rlike(ISSUED),
     }
 
 
-def rule_label() -> Column:
-    """A label where a finding speaks for itself, else null.
-
-    1 for a mixed run that has an issuer's prefix or is assigned to a
-    credential's name, 0 for a run of letters or digits alone or on a path. It
-    serves to learn from where no reviewed labels exist.
-    """
-    mixed = (F.col("digits") > 0) & (F.col("digits") < 1)
-    named = (F.col("credential_word") == 1) & (F.col("assigned") == 1)
-    return F.when(mixed & (named | F.col("value").rlike(ISSUED)), 1.0).when(~mixed | (F.col("path") == 1), 0.0)
+def labelled_examples(spark: SparkSession) -> DataFrame:
+    """Findings in made-up texts with their ``label``; ``place`` numbers the kind of text."""
+    rows = [{"doc_id": number, **example._asdict()} for number, example in enumerate(examples())]
+    texts = spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), "array<struct<doc_id long, place int, text string, value string, label double>>")))
+    known = texts.select("doc_id", "place", "label", F.col("value").alias("_value"))
+    return findings(texts).join(known, "doc_id").where(F.col("value").contains(F.col("_value")) | F.col("_value").contains(F.col("value"))).drop("_value")
 
 
 def _as_vector(rows: DataFrame) -> DataFrame:
@@ -158,27 +158,25 @@ def learn_filter(labelled: DataFrame, train_findings: int = TRAIN_FINDINGS) -> R
     return forest.fit(_as_vector(chosen).select("features", "label"))
 
 
-def secrets(found: DataFrame, forest: RandomForestClassificationModel | None) -> DataFrame:
-    """Findings that the forest takes for secrets, with its ``probability``; without a forest, those the rule does."""
-    if forest is None:
-        return found.where(rule_label() == 1).withColumn("probability", F.lit(1.0))
+def secrets(found: DataFrame, forest: RandomForestClassificationModel) -> DataFrame:
+    """Findings that the forest takes for secrets, with its ``probability``."""
     scored = forest.transform(_as_vector(found)).withColumn("probability", vector_to_array("probability")[1])
     return scored.where("prediction = 1").drop("features", "rawPrediction", "prediction")
 
 
-def scan(docs: DataFrame, scratch: Scratch) -> DataFrame:
-    """Secrets of all documents, by a forest that learns from the findings that the rule can label.
+def scan(docs: DataFrame, scratch: Scratch, labelled: DataFrame | None = None) -> DataFrame:
+    """Secrets of all documents, by a forest that learns from labelled findings.
 
-    Texts are read once: the findings are stored in the shared folder, and
-    learning and scoring read them from there.
+    ``labelled`` has the columns of ``findings`` and a ``label`` of 0 or 1, both
+    of which must occur; without it, made-up examples serve. Null and empty
+    texts and empty tables give no rows. Texts are read once.
     """
-    found = scratch.store(findings(docs), "findings")
-    forest = learn_filter(found.withColumn("label", rule_label()))
-    if forest is not None:
-        # A fitted forest holds its training summary and thereby the session, which tasks can't take along; a loaded one doesn't.
-        forest.save(f"{scratch.folder}/forest")
-        forest = RandomForestClassificationModel.load(f"{scratch.folder}/forest")
-    return secrets(found, forest)
+    forest = learn_filter(labelled_examples(docs.sparkSession) if labelled is None else labelled)
+    if forest is None:
+        raise ValueError("labelled findings need both secrets and other values")
+    # A fitted forest holds its training summary and thereby the session, which tasks can't take along; a loaded one doesn't.
+    forest.save(f"{scratch.folder}/forest")
+    return secrets(findings(docs), RandomForestClassificationModel.load(f"{scratch.folder}/forest"))
 
 
 def redacted(docs: DataFrame, found: DataFrame) -> DataFrame:

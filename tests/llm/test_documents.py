@@ -207,6 +207,18 @@ def test_secrets_are_found_and_hidden(spark):
     assert secrets.scan(docs.where(F.lit(False)), Scratch(spark, "test")).count() == 0
 
 
+def test_secrets_in_unseen_places_are_told_from_other_values(spark):
+    labelled = secrets.labelled_examples(spark).cache()
+    right = found = hidden = 0
+    for fold in range(4):
+        forest = secrets.learn_filter(labelled.where(F.col("place") % 4 != fold))
+        held_out = labelled.where(F.col("place") % 4 == fold)
+        taken = secrets.secrets(held_out, forest).agg(F.sum("label"), F.count("*")).first()
+        right, found, hidden = right + taken[0], found + taken[1], hidden + held_out.where("label = 1").count()
+    precision, recall = right / found, right / hidden
+    assert precision >= 0.9 and recall >= 0.9, (precision, recall)
+
+
 def test_secrets_are_found_in_a_session_that_observed_a_table(spark):
     observation = Observation()
     spark.range(3).observe(observation, F.count("*").alias("rows")).collect()
