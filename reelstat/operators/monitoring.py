@@ -52,14 +52,19 @@ def late_event_report(typed: DataFrame) -> DataFrame:
 def replay_duplicates(events: DataFrame) -> DataFrame:
     """Exact copies and event keys landed with differing content, per video.
 
-    Rows are hash-partitioned once by (media_id, event_key); that partitioning
-    serves both the whole-row de-duplication and the per-key variant count, so
-    the raw rows cross the network a single time.
+    Rows are compared by a 256-bit digest of their whole content, counted before
+    the shuffle, so no raw row crosses the network.
     """
-    cols = [c for c in VIEW_EVENT_COLUMNS if c in events.columns]
+    # Adding zero makes 0.0 of -0.0, which is equal to it but written differently.
+    content = [
+        (F.col(field.name) + F.lit(0.0)).alias(field.name) if field.dataType.typeName() == "double" else F.col(field.name)
+        for field in events.schema.fields
+        if field.name in VIEW_EVENT_COLUMNS
+    ]
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*content)), 256)).alias("digest")
     distinct_rows = (
-        events.repartition("media_id", "event_key")
-        .groupBy(*cols)
+        events.select("media_id", "event_key", digest)
+        .groupBy("media_id", "event_key", "digest")
         .agg(F.count(F.lit(1)).alias("copies"))
     )
     per_key = distinct_rows.groupBy("media_id", "event_key").agg(

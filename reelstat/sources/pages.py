@@ -16,14 +16,13 @@ splits a skewed pull otherwise).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelstat.schemas import PAGE_EVENT
 
 PAGE_ARRAY = T.ArrayType(PAGE_EVENT)
-_ELEMENT_TEXTS = T.ArrayType(T.StringType())
 
 PAGED_EVENT_COLUMNS = [
     "pull_id",
@@ -41,7 +40,8 @@ def page_contents(pages: DataFrame) -> DataFrame:
     ``records`` is the number of array elements, null when the body is not a
     JSON array.
     """
-    ok = pages.where(F.col("status") == 200)
+    # Pages count from 1. Filtering here, not in what follows, lets readers of the contents share one shuffle.
+    ok = pages.where((F.col("status") == 200) & (F.col("page") > 0))
     best = ok.groupBy("pull_id", "page").agg(
         F.min(F.struct("attempt", "body", "media_id", "run_date")).alias("_b")
     )
@@ -51,11 +51,28 @@ def page_contents(pages: DataFrame) -> DataFrame:
         F.col("_b.media_id").alias("media_id"),
         F.col("_b.run_date").alias("run_date"),
         F.col("_b.body").alias("body"),
-        F.size(F.from_json(F.col("_b.body"), _ELEMENT_TEXTS)).alias("records"),
-    ).withColumn("records", F.when(F.col("records") >= 0, F.col("records")))
+        F.json_array_length("_b.body").alias("records"),
+    )
+
 
+def _pull_ends(contents: DataFrame) -> DataFrame:
+    """``pull_id, end_page, missing_page`` of each pull that has any page with content.
 
-def pull_outcomes(pages: DataFrame, contents: DataFrame | None = None) -> DataFrame:
+    ``end_page`` is the first page whose content is an empty array, and
+    ``missing_page`` the first page without content. Page numbers are compared
+    with their place in the pull, so only numbers are sorted, not bodies.
+    """
+    in_order = Window.partitionBy("pull_id").orderBy("page")
+    numbered = contents.select(
+        "pull_id", "page", (F.col("records") == 0).alias("empty"), F.row_number().over(in_order).alias("place")
+    )
+    return numbered.groupBy("pull_id").agg(
+        F.min(F.when(F.col("empty"), F.col("page"))).alias("end_page"),
+        (F.count_if(F.col("page") == F.col("place")) + 1).cast("int").alias("missing_page"),
+    )
+
+
+def pull_outcomes(pages: DataFrame) -> DataFrame:
     """One row per pull: whether it succeeded, where it ended or which page failed.
 
     ``end_page`` is the first page whose content is an empty array. A pull
@@ -63,51 +80,25 @@ def pull_outcomes(pages: DataFrame, contents: DataFrame | None = None) -> DataFr
     ``failed_page`` names the first page without a status-200 attempt, which
     is the page after the last one stored when the pull simply stops.
     """
-    contents = page_contents(pages) if contents is None else contents
-    per_page = contents.select("pull_id", "page", (F.col("records") == 0).alias("empty"))
-    ends = per_page.groupBy("pull_id").agg(
-        F.min(F.when(F.col("empty"), F.col("page"))).alias("end_page"),
-    )
-    requested = pages.groupBy("pull_id").agg(
-        F.first("media_id").alias("media_id"),
-        F.first("run_date").alias("run_date"),
-        F.max("page").alias("last_page"),
-    )
-    good_pages = per_page.join(ends, "pull_id").groupBy("pull_id").agg(
-        F.count_if(F.col("end_page").isNull() | (F.col("page") < F.col("end_page"))).alias("good_before_end"),
-    )
-    # The first page number without content: page 1, or the page after a page
-    # with content, that has no content itself.
-    present = per_page.select("pull_id", "page")
-    candidates = present.select("pull_id", (F.col("page") + 1).alias("page")).unionByName(
-        requested.select("pull_id", F.lit(1).alias("page"))
-    )
-    missing = (
-        candidates.join(present, ["pull_id", "page"], "left_anti")
-        .groupBy("pull_id")
-        .agg(F.min("page").alias("first_failed"))
-    )
-    out = requested.join(ends, "pull_id", "left").join(good_pages, "pull_id", "left").join(missing, "pull_id", "left")
-    succeeded = F.col("end_page").isNotNull() & (
-        F.coalesce(F.col("good_before_end"), F.lit(0)) == F.col("end_page") - 1
-    )
-    return out.select(
+    requested = pages.groupBy("pull_id").agg(F.first("media_id").alias("media_id"), F.first("run_date").alias("run_date"))
+    succeeded = F.coalesce(F.col("end_page") < F.col("missing_page"), F.lit(False))
+    return requested.join(_pull_ends(page_contents(pages)), "pull_id", "left").select(
         "pull_id",
         "media_id",
         "run_date",
         succeeded.alias("succeeded"),
         "end_page",
-        F.when(~succeeded, F.col("first_failed")).alias("failed_page"),
+        F.when(~succeeded, F.coalesce("missing_page", F.lit(1))).alias("failed_page"),
     )
 
 
 def paged_event_source(pages: DataFrame) -> DataFrame:
     """Event rows of every successful pull, one per array element before its end."""
     contents = page_contents(pages)
-    outcomes = pull_outcomes(pages, contents).where(F.col("succeeded")).select("pull_id", "end_page")
-    kept = contents.join(outcomes, "pull_id").where(F.col("page") < F.col("end_page"))
+    ends = _pull_ends(contents).where("end_page < missing_page").select("pull_id", "end_page")
+    kept = contents.join(ends, "pull_id").where(F.col("page") < F.col("end_page"))
     # An object is no page of events, though it would parse as an array of one.
-    elements = kept.where(F.json_array_length("body").isNotNull()).select(
+    elements = kept.where(F.col("records").isNotNull()).select(
         "pull_id",
         "media_id",
         "run_date",

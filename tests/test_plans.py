@@ -1,6 +1,7 @@
 """Physical plans stay on the JVM, prune columns and shuffle once for the fact."""
 
-from reelstat.operators import metrics, model
+from reelstat.operators import metrics, model, monitoring
+from reelstat.sources import pages
 from reelstat.sources.tables import Tables
 from tests.conftest import data_dir
 
@@ -26,3 +27,17 @@ def test_daily_engagement_joins_a_small_media_dimension_by_broadcast(spark):
     text = plan(df)
     assert "BroadcastHashJoin" in text
     assert "Python" not in text
+
+
+def test_replay_duplicates_shuffle_digests_instead_of_rows(spark):
+    events = Tables(spark, data_dir("sf0.001")).view_events()
+    text = plan(monitoring.replay_duplicates(events))
+    assert "partial_count(1)" in text[text.rindex("Exchange hashpartitioning") :]
+    assert "user_agent" not in text[: text.rindex("Exchange hashpartitioning")]
+
+
+def test_paged_events_read_bodies_for_one_shuffle(spark):
+    df = pages.paged_event_source(Tables(spark, data_dir("sf0.001")).event_pages())
+    df.collect()
+    final = plan(df).split("Initial Plan")[0]
+    assert final.count("FileScan") == 1 and "ReusedExchange" in final
