@@ -21,12 +21,14 @@ def in_block_pairs(rows: DataFrame, key: str, spread: Column, block_rows: int) -
     ``key, low, high`` are compared together. ``spread`` is an integer that
     tells rows of a group apart. Rows alone in their group are left out, having
     nothing to be compared with. Group sizes are counted with partial sums, and
-    the join back splits hot keys.
+    the join back splits hot keys. It is always a merge join: where ``rows`` were
+    exploded, Spark takes them for as small as what they came from, and would
+    collect them for a broadcast.
     """
     sizes = rows.groupBy(key).agg(F.count("*").alias("_size")).where("_size > 1")
     blocks = F.ceil(F.col("_size") / block_rows).cast("int")
     return (
-        rows.join(sizes, key)
+        rows.hint("merge").join(sizes, key)
         .withColumn("_blocks", blocks)
         .withColumn("block", F.pmod(F.xxhash64(spread), F.col("_blocks")).cast("int"))
         .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))

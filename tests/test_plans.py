@@ -1,5 +1,8 @@
 """Physical plans stay on the JVM, prune columns and shuffle once for the fact."""
 
+from pyspark.sql import functions as F
+
+from reelstat.llm.groups import in_block_pairs
 from reelstat.operators import metrics, model, monitoring
 from reelstat.sources import pages
 from reelstat.sources.tables import Tables
@@ -41,3 +44,10 @@ def test_paged_events_read_bodies_for_one_shuffle(spark):
     df.collect()
     final = plan(df).split("Initial Plan")[0]
     assert final.count("FileScan") == 1 and "ReusedExchange" in final
+
+
+def test_exploded_rows_are_never_collected_to_find_their_company(spark):
+    keys = F.explode(F.sequence(F.col("id"), F.col("id") + 30)).alias("key")
+    df = in_block_pairs(spark.range(1000).select("id", keys), "key", F.col("id"), 100)
+    df.collect()
+    assert "SortMergeJoin" in plan(df) and "Broadcast" not in plan(df)
