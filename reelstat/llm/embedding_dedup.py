@@ -119,7 +119,7 @@ def near_vectors(table: DataFrame, scratch: Scratch, min_cosine: float = MIN_COS
     signed = scratch.store(_signed(classes, *hash_sizes(classes.count(), min_cosine)).join(classes, "vec_id"), "signed")
     keyed = signed.select("vec_id", "label", F.size("embedding").alias("width"), F.posexplode("signs").alias("table", "sign"))
     keyed = keyed.select("vec_id", "table", F.xxhash64("label", "width", "table", "sign").alias("key"))
-    units = in_block_pairs(keyed, "key", F.col("vec_id"), BLOCK_ROWS).join(
+    units = in_block_pairs(keyed, "key", F.col("vec_id"), BLOCK_ROWS).hint("merge").join(
         signed.select("vec_id", "embedding", "size", "signs"), "vec_id"
     )
 

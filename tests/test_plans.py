@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from reelstat.llm.groups import in_block_pairs
+from reelstat.llm.simhash import near_links, ring_for
 from reelstat.operators import metrics, model, monitoring
 from reelstat.sources import pages
 from reelstat.sources.tables import Tables
@@ -51,3 +52,9 @@ def test_exploded_rows_are_never_collected_to_find_their_company(spark):
     df = in_block_pairs(spark.range(1000).select("id", keys), "key", F.col("id"), 100)
     df.collect()
     assert "SortMergeJoin" in plan(df) and "Broadcast" not in plan(df)
+
+
+def test_lookups_of_fingerprints_are_never_collected(spark):
+    prints = spark.range(1000).select(F.col("id").alias("doc_id"), F.xxhash64("id").alias("fingerprint"))
+    links = near_links(prints, ring_for(1000, 4))
+    assert "SortMergeJoin" in plan(links) and "Broadcast" not in plan(links)
