@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -133,3 +134,10 @@ def test_full_reload_writes_cursors(spark, scratch):
     assert as_set(star.fact) == as_set(model.fact_media_engagement(ev))
     cursors = {r.media_id: r.since for r in spark.read.parquet(f"{version}/cursors").collect()}
     assert cursors == {"a": dt.datetime(2024, 1, 1, 10), "b": dt.datetime(2024, 1, 3, 9), "c": dt.datetime(2024, 1, 5)}
+
+
+def test_small_snapshots_are_written_by_many_tasks(spark, scratch):
+    rows = [(f"v{number}", *GOLDEN_SNAPSHOTS[0][1:]) for number in range(20)]
+    snapshot_store.write_snapshots(snapshots(spark, rows), f"{scratch}/store")
+    tasks = {path.name.split("-")[1] for path in Path(scratch).glob("store/*/*/part-*")}
+    assert len(tasks) > 3
