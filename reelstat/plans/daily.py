@@ -68,7 +68,7 @@ def daily_run(
     new_events = landed_pulls_as_events(ingest.read_landed_pulls(spark, raw))
 
     history = t.view_events().select(*[f.name for f in VIEW_EVENT.fields]).unionByName(new_events)
-    raw_store.validate_and_route(history, f"{derived}/clean", f"{derived}/quarantine")
+    raw_store.validate_and_route(history, f"{derived}/clean", f"{derived}/quarantine", parts=["ingest_date"])
     events = raw_store.read_events(spark, f"{derived}/clean")
     quarantined = raw_store.read_quarantine(spark, f"{derived}/quarantine").count()
     snapshots = t.media_snapshots().select(*[f.name for f in MEDIA_SNAPSHOT.fields]).unionByName(new_snapshots)

@@ -141,3 +141,11 @@ def test_small_snapshots_are_written_by_many_tasks(spark, scratch):
     snapshot_store.write_snapshots(snapshots(spark, rows), f"{scratch}/store")
     tasks = {path.name.split("-")[1] for path in Path(scratch).glob("store/*/*/part-*")}
     assert len(tasks) > 3
+
+
+def test_stores_read_by_day_have_no_folders_for_videos(spark, scratch):
+    ev = events(spark, GOLDEN_EVENTS)
+    raw_store.validate_and_route(ev, f"{scratch}/clean", f"{scratch}/quarantine", parts=["ingest_date"])
+    assert not list(Path(scratch).glob("clean/*/media_id=*"))
+    accepted = raw_store.split_valid(ev).where("reason is null").drop("reason")
+    assert as_set(raw_store.read_events(spark, f"{scratch}/clean")) == as_set(accepted)
