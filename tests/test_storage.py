@@ -5,6 +5,7 @@ import json
 import os
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from reelstat.operators import model
@@ -12,7 +13,7 @@ from reelstat.operators.star import build_star_schema
 from reelstat.plans import ingest
 from reelstat.plans.refresh import read_published, validated_refresh
 from reelstat.plans.star_schema import read_star_schema, write_star_schema
-from reelstat.sources import layouts, raw_store, snapshot_store, versioned
+from reelstat.sources import layouts, raw_store, small_files, snapshot_store, versioned
 from tests.builders import GOLDEN_EVENTS, GOLDEN_SNAPSHOTS, events, snapshots
 from tests.test_merge import ROWS
 from tests.test_pages import body, stored
@@ -149,3 +150,29 @@ def test_stores_read_by_day_have_no_folders_for_videos(spark, scratch):
     assert not list(Path(scratch).glob("clean/*/media_id=*"))
     accepted = raw_store.split_valid(ev).where("reason is null").drop("reason")
     assert as_set(raw_store.read_events(spark, f"{scratch}/clean")) == as_set(accepted)
+
+
+# Ids made up for the tests: signs that folder names escape, and other alphabets.
+ODD_IDS = ["a/b=c", "50% [x]{y}", "a b+c", "é:ü", "%2F", "'\"#*?^\\"]
+
+
+def test_tasks_write_the_small_files_of_a_landing_themselves(spark, scratch):
+    ev = events(spark, [(media, "v1", None, "US", "2024-01-01T10:00:00Z", 0.5) for media in ODD_IDS * 2])
+    store = f"{scratch}/raw"
+    for times in (1, 2):
+        raw_store.land_events(ev, store)
+        assert as_set(raw_store.read_events(spark, store)) == sorted(as_set(ev) * times, key=repr)
+    # Hadoop puts a checksum beside every file that it writes.
+    assert not list(Path(store).rglob("*.crc")) and len(list(Path(store).glob("ingest_date=*/media_id=*/part-*"))) == 2 * len(ODD_IDS)
+    ev.write.partitionBy("media_id").json(f"{scratch}/plain")
+    names = {path.name for path in Path(scratch).glob("plain/media_id=*")}
+    assert {path.name for path in Path(store).glob("*/media_id=*")} == names
+
+
+def test_lines_of_a_failed_write_never_show(spark, scratch):
+    lines = spark.range(100).selectExpr("id % 3 || '' AS folder", "if(id < 99, 'x', raise_error('made up for the test')) AS value")
+    with pytest.raises(Exception, match="made up"):
+        small_files.write_lines(lines, f"{scratch}/root", ["n="])
+    assert os.listdir(f"{scratch}/root") == []
+    small_files.write_lines(lines.where("id < 7"), f"{scratch}/root", ["n="], file_rows=1)
+    assert sorted(path.parent.name for path in Path(scratch).glob("root/*/*")) == ["n=0"] * 3 + ["n=1"] * 2 + ["n=2"] * 2
