@@ -12,6 +12,7 @@ Lines instead (see ``raw_store``).
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -36,7 +37,9 @@ def _payload(schema: T.StructType, drop: Sequence[str]) -> T.StructType:
 
 
 def _scan(spark: SparkSession, root: str, payload: T.StructType) -> DataFrame | None:
-    if not fs.has_files(spark, f"{root}/*/date=*/*"):
+    # One video with files is enough to know; listing those of all videos here would take the Spark driver long.
+    videos = (re.sub(r"([\\*?\[\]{}])", r"\\\1", name) for name in fs.list_dirs(spark, root))
+    if not any(fs.has_files(spark, f"{root}/{video}/date=*/*") for video in videos):
         return None
     df = (
         spark.read.schema(payload)
