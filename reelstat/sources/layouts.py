@@ -41,12 +41,8 @@ def _scan(spark: SparkSession, root: str, payload: T.StructType) -> DataFrame |
     videos = (re.sub(r"([\\*?\[\]{}])", r"\\\1", name) for name in fs.list_dirs(spark, root))
     if not any(fs.has_files(spark, f"{root}/{video}/date=*/*") for video in videos):
         return None
-    df = (
-        spark.read.schema(payload)
-        .option("multiLine", True)
-        .option("recursiveFileLookup", True)
-        .json(root)
-    )
+    with fs.listed_by_cores(spark):
+        df = spark.read.schema(payload).option("multiLine", True).option("recursiveFileLookup", True).json(root)
     path = F.col("_metadata.file_path")
     return df.select(
         "*",

@@ -169,6 +169,17 @@ def test_tasks_write_the_small_files_of_a_landing_themselves(spark, scratch):
     assert {path.name for path in Path(store).glob("*/media_id=*")} == names
 
 
+def test_first_snapshots_are_written_by_tasks_and_replaced_later(spark, scratch):
+    store = f"{scratch}/snapshots"
+    first = snapshots(spark, [(media, "2024-01-01", "Tube", 1, 0.1, 1.0) for media in ODD_IDS])
+    snapshot_store.write_snapshots(first, store)
+    assert as_set(snapshot_store.read_snapshots(spark, store)) == as_set(first)
+    assert not list(Path(store).rglob("*.crc"))
+    second = snapshots(spark, [(media, "2024-01-01", "Tube", 2, 0.2, 2.0) for media in ODD_IDS])
+    snapshot_store.write_snapshots(second, store)
+    assert as_set(snapshot_store.read_snapshots(spark, store)) == as_set(second)
+
+
 def test_lines_of_a_failed_write_never_show(spark, scratch):
     lines = spark.range(100).selectExpr("id % 3 || '' AS folder", "if(id < 99, 'x', raise_error('made up for the test')) AS value")
     with pytest.raises(Exception, match="made up"):
