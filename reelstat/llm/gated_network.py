@@ -18,8 +18,10 @@ import numpy as np
 SLOTS = 64
 #: Steps between two updates in training, and that are scored together.
 WINDOW = 32
-#: Lanes of texts that are scored side by side, and in training.
+#: Lanes of texts that are scored side by side, and in training at least.
 LANES, TRAIN_LANES = 256, 64
+#: Updates that training makes at least before it takes more lanes, which cost less for each token.
+UPDATES = 100
 #: Logits are cut off here, far above what training reaches, so that no exponential overflows.
 HIGHEST = np.float32(80)
 
@@ -150,10 +152,16 @@ def score_texts(network: Network, tokens: list[np.ndarray], coding: np.ndarray)
     return scores
 
 
-def gradients(network: Network, state: np.ndarray, part: np.ndarray, anew: np.ndarray, coding: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, float]:
-    """Gradients of the mean loss over one window, the state after it and the loss; nothing flows back before the window."""
+def gradients(
+    network: Network, state: np.ndarray, part: np.ndarray, anew: np.ndarray, coding: np.ndarray, filled: np.ndarray | None = None
+) -> tuple[list[np.ndarray], np.ndarray, float]:
+    """Gradients of the mean loss over one window, the state after it and the loss; nothing flows back before the window.
+
+    Only places that are ``filled`` count, by default all; others come last in their lane.
+    """
     units, count = state.shape[1], part.size
-    symbols, classes, slots = coding[part, 0], coding[part, 1].ravel(), coding[part, 2].ravel()
+    filled = np.ones(count, bool) if filled is None else filled.ravel()
+    symbols, classes, slots = coding[part, 0], coding[part, 1].ravel(), np.where(filled, coding[part, 2].ravel(), -1)
     before, kept = np.empty((*part.shape, units), np.float32), []
     for step in range(len(part)):
         state = np.where(anew[step][:, None], np.float32(0), state)
@@ -164,8 +172,9 @@ def gradients(network: Network, state: np.ndarray, part: np.ndarray, anew: np.nd
 
     weights, sums = _softmax(flat @ network.class_weights + network.class_bias)
     errors = weights / sums[:, None]
-    loss = -np.log(errors[rows, classes]).sum()
+    loss = -np.log(errors[rows, classes])[filled].sum()
     errors[rows, classes] -= 1
+    errors[~filled] = 0
     from_outputs = errors @ network.class_weights.T
     class_weights, class_bias = flat.T @ errors, errors.sum(axis=0)
     slot_weights, slot_bias = np.zeros_like(network.slot_weights), np.zeros_like(network.slot_bias)
@@ -197,22 +206,24 @@ def gradients(network: Network, state: np.ndarray, part: np.ndarray, anew: np.nd
     by_symbol[present] = np.add.reduceat(inputs.reshape(count, -1)[order], first)
     recurrent = flat.T @ own.reshape(count, -1)
     found = [by_symbol, recurrent, class_weights, class_bias, slot_weights, slot_bias]
-    return [gradient / np.float32(count) for gradient in found], state, float(loss) / count
+    counted = int(filled.sum())
+    return [gradient / np.float32(counted) for gradient in found], state, float(loss) / counted
 
 
 def train(network: Network, tokens: list[np.ndarray], coding: np.ndarray, rate: float) -> Network:
     """The network after one pass over the texts, by truncated backpropagation with Adam steps."""
     if not tokens:
         return network
-    grid, fresh, lanes, sizes = _laid_out(tokens, TRAIN_LANES)
+    most = max(TRAIN_LANES, min(LANES, sum(map(len, tokens)) // (WINDOW * UPDATES)))
+    grid, fresh, lanes, sizes = _laid_out(tokens, most)
     network = Network(*(weight.copy() for weight in network.weights()))
     moments = [(np.zeros_like(weight), np.zeros_like(weight)) for weight in network.weights()]
     state = np.zeros((len(lanes), network.recurrent.shape[0]), np.float32)
     for number, start in enumerate(range(0, len(grid), WINDOW), 1):
-        going = int(np.searchsorted(-sizes, -min(start + WINDOW, len(grid)), "right"))
-        if not going:
-            break
-        found, state, _ = gradients(network, state[:going], grid[start : start + WINDOW, :going], fresh[start : start + WINDOW, :going], coding)
+        going = int(np.searchsorted(-sizes, -start))
+        part, anew = grid[start : start + WINDOW, :going], fresh[start : start + WINDOW, :going]
+        filled = np.arange(start, start + len(part))[:, None] < sizes[:going]
+        found, state, _ = gradients(network, state[:going], part, anew, coding, filled)
         pace = np.float32(rate * np.sqrt(1 - 0.99**number) / (1 - 0.9**number))
         for weight, gradient, (mean, square) in zip(network.weights(), found, moments):
             mean += np.float32(0.1) * (gradient - mean)

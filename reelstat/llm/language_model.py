@@ -33,8 +33,10 @@ WORD_CLASSES, ENDING_CLASSES = 16, 240
 FREQUENT_WORDS = WORD_CLASSES * SLOTS
 KNOWN_WORDS = 1 << 16
 UNITS = 32
-#: The network learns from about so many tokens, chosen by document, in so many rounds by so many tasks side by side.
-TRAIN_TOKENS, ROUNDS, LEARNERS = 2_000_000, 3, 4
+#: The network learns in so many rounds, each from a part of the documents, by at least so many tasks side by side if there are enough partitions.
+ROUNDS, LEARNERS = 3, 4
+#: More tasks share a round if each has at least so many tokens; and tokens that a task learns from at a time.
+LEARNER_TOKENS, LEARNED_TOKENS = 200_000, 1_000_000
 RATES = (0.01, 0.005, 0.002)
 SEED = 11
 #: Tokens that are scored together, and distinct words that a task counts before it passes them on.
@@ -169,45 +171,49 @@ def learn_vocabulary(counts: DataFrame) -> Vocabulary:
     )
 
 
-def learn_network(docs: DataFrame, vocabulary: Vocabulary, scratch: Scratch, train_tokens: int = TRAIN_TOKENS) -> Network:
-    """A network that has learned from a sample of the documents of about ``train_tokens`` tokens.
+def learn_network(docs: DataFrame, vocabulary: Vocabulary) -> Network:
+    """A network that has learned from every document once, and from the whole of it.
 
-    In each round LEARNERS tasks start from the same weights, learn from texts
-    of their own and return their weights, whose mean the next round starts
-    from. A task learns from no more than its share of ``train_tokens``, so a
-    very long text is read up to there; scoring has no such bound.
+    Documents are dealt into rounds. In each round tasks start from the same
+    weights, learn from the documents of their own partition and return their
+    weights, whose mean the next round starts from.
     """
     network = Network.initial(FREQUENT_WORDS + ENDING_CLASSES, UNITS, vocabulary.class_bias, vocabulary.slot_bias, SEED)
-    share = min(1.0, train_tokens / max(1, vocabulary.tokens))
-    most = train_tokens // (ROUNDS * LEARNERS)
-    digest = F.pmod(F.xxhash64("doc_id", F.lit(SEED)), F.lit(1 << 30))
-    sample = docs.where(digest < int(share * (1 << 30))).select(
-        (digest % ROUNDS).cast("int").alias("round"), (F.floor(digest / ROUNDS) % LEARNERS).cast("int").alias("learner"), digest.alias("place"), "text"
-    )
-    sample = scratch.store(sample, "sample", "round")
-    schema = pa.schema([(name, pa.list_(pa.float32())) for name in Network.NAMES])
+    kinds = ", ".join(["learners long", *(f"{name} array<double>" for name in Network.NAMES)])
+    schema = pa.schema([("learners", pa.int64()), *((name, pa.list_(pa.float64())) for name in Network.NAMES)])
+    dealt = docs.select("text", F.pmod(F.xxhash64("doc_id", F.lit(SEED)), F.lit(ROUNDS)).alias("round"))
+    learners = max(LEARNERS, vocabulary.tokens // (ROUNDS * LEARNER_TOKENS))
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count, sums = 0, None
+        for batch in batches:
+            for learners, *weights in zip(*batch.columns):
+                weights = [weight.values.to_numpy() for weight in weights]
+                sums = weights if sums is None else [own + weight for own, weight in zip(sums, weights)]
+                count += learners.as_py()
+        if count:
+            yield pa.record_batch([[count], *([weight] for weight in sums)], schema=schema)
 
     for number in range(ROUNDS):
 
         def learn(batches: Iterator[pa.RecordBatch], start: Network = network, rate: float = RATES[number]) -> Iterator[pa.RecordBatch]:
-            texts: dict[int, list[np.ndarray]] = {}
-            left: Counter = Counter()
+            learned, texts, tokens = start, [], 0
             for batch in batches:
-                for learner, text in zip(*batch.columns):
-                    learner = learner.as_py()
-                    left.setdefault(learner, most)
-                    if left[learner] > 0:
-                        codes = vocabulary.encode(words_of(text.as_py()))[: left[learner]]
-                        left[learner] -= len(codes)
-                        texts.setdefault(learner, []).append(codes)
-            for learner in sorted(texts):
-                learned = gated_network.train(start, texts[learner], vocabulary.coding, rate)
-                yield pa.record_batch([[weight.ravel()] for weight in learned.weights()], schema=schema)
-
-        texts = sample.where(F.col("round") == number).repartition(LEARNERS, "learner").sortWithinPartitions("learner", "place")
-        learned = texts.select("learner", "text").mapInArrow(learn, ", ".join(f"{name} array<float>" for name in Network.NAMES)).collect()
-        if learned:
-            means = [np.mean([row[name] for row in sorted(learned)], axis=0, dtype=np.float64) for name in Network.NAMES]
+                for text in batch.column(0):
+                    texts.append(vocabulary.encode(words_of(text.as_py())))
+                    tokens += len(texts[-1])
+                    if tokens >= LEARNED_TOKENS:
+                        learned, texts, tokens = gated_network.train(learned, texts, vocabulary.coding, rate), [], 0
+            learned = gated_network.train(learned, texts, vocabulary.coding, rate)
+            if learned is not start:
+                yield pa.record_batch([[1], *([weight.ravel().astype(np.float64)] for weight in learned.weights())], schema=schema)
+
+        texts = dealt.where(F.col("round") == number).select("text").coalesce(learners)
+        # Tasks add the weights up, so that what comes to the driver doesn't grow with the documents.
+        sums = texts.mapInArrow(learn, kinds).repartition(LEARNERS).mapInArrow(added, kinds).toArrow()
+        if sums.num_rows:
+            (total,) = added(sums.to_batches())
+            means = [column[0].values.to_numpy() / total.column(0)[0].as_py() for column in total.columns[1:]]
             network = Network(*(mean.astype(np.float32).reshape(weight.shape) for mean, weight in zip(means, network.weights())))
     return network
 
@@ -263,7 +269,7 @@ def log_likelihoods(docs: DataFrame, training: Column, scratch: Scratch) -> Data
     learned_from = docs.where(training)
     counts = scratch.store(word_counts(learned_from), "counts")
     vocabulary = learn_vocabulary(counts)
-    network = learn_network(learned_from, vocabulary, scratch)
+    network = learn_network(learned_from, vocabulary)
     scored = score_tokens(docs, vocabulary, network).withColumn("row", F.monotonically_increasing_id())
     scored = scratch.store(scored, "scored")
 

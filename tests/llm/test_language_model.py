@@ -117,6 +117,23 @@ def test_gradients_equal_differences_of_the_loss():
             assert gradient[place] == pytest.approx(slope, abs=2e-4)
 
 
+def test_training_counts_the_last_steps_of_every_lane():
+    network, coding = small_network(np.random.default_rng(3))
+    texts = [np.array([0] * 33 + [8] * 7, np.int32), np.full(39, 1, np.int32), np.full(38, 2, np.int32)]
+    learned = gated_network.train(network, texts, coding, 0.01)
+    assert set(np.flatnonzero((learned.symbols != network.symbols).any(axis=1))) == {0, 1, 2, 8}
+
+
+def test_very_long_texts_are_learned_from_to_their_end(spark):
+    docs = documents(spark, ["so it goes " * 56_000 + "until the very last word"])
+    vocabulary = language_model.learn_vocabulary(language_model.word_counts(docs))
+    symbols = language_model.FREQUENT_WORDS + language_model.ENDING_CLASSES
+    start = Network.initial(symbols, language_model.UNITS, vocabulary.class_bias, vocabulary.slot_bias, language_model.SEED)
+    learned = language_model.learn_network(docs, vocabulary)
+    changed = (learned.symbols != start.symbols).any(axis=1)
+    assert all(changed[vocabulary.codes[word]] for word in b"so it goes until the very last word".split())
+
+
 def test_without_training_documents_every_word_is_unknown(spark):
     docs = documents(spark, [None, "some words"])
     rows = language_model.log_likelihoods(docs, F.lit(False), Scratch(spark, "test")).orderBy("doc_id").collect()
