@@ -57,17 +57,36 @@ class Network:
         return [getattr(self, name) for name in self.NAMES]
 
 
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return np.float32(0.5) * np.tanh(np.float32(0.5) * values) + np.float32(0.5)
-
-
-def _step(network: Network, state: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The next state, with the gates, the candidate and the part of it that the reset gate scales."""
+def _step(recurrent: np.ndarray, state: np.ndarray, given: np.ndarray, own: np.ndarray, gates: np.ndarray, candidate: np.ndarray) -> np.ndarray:
+    """The next state; fills in what the state adds to the inputs, the gates and the candidate."""
     units = state.shape[1]
-    given, own = network.symbols[symbols], state @ network.recurrent
-    gates = _sigmoid(given[:, : 2 * units] + own[:, : 2 * units])
-    candidate = np.tanh(given[:, 2 * units :] + gates[:, units:] * own[:, 2 * units :])
-    return candidate + gates[:, :units] * (state - candidate), gates, candidate, own[:, 2 * units :]
+    np.matmul(state, recurrent, out=own)
+    np.add(given[:, : 2 * units], own[:, : 2 * units], out=gates)
+    # The logistic function by way of tanh.
+    gates *= 0.5
+    np.tanh(gates, out=gates)
+    gates *= 0.5
+    gates += 0.5
+    np.multiply(gates[:, units:], own[:, 2 * units :], out=candidate)
+    candidate += given[:, 2 * units :]
+    np.tanh(candidate, out=candidate)
+    after = state - candidate
+    after *= gates[:, :units]
+    after += candidate
+    return after
+
+
+def _advance(network: Network, state: np.ndarray, symbols: np.ndarray, anew: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The state after a window and, for each step, the state before it, what that adds to the inputs, the gates and the candidate."""
+    units, given = state.shape[1], network.symbols[symbols]
+    before, own, gates, candidate = (np.empty((*symbols.shape, parts * units), given.dtype) for parts in (1, 3, 2, 1))
+    starts = anew.any(axis=1)
+    for step in range(len(symbols)):
+        before[step] = state
+        if starts[step]:
+            before[step, anew[step]] = 0
+        state = _step(network.recurrent, before[step], given[step], own[step], gates[step], candidate[step])
+    return state, before, own, gates, candidate
 
 
 def _softmax(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -76,24 +95,28 @@ def _softmax(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return weights, weights.sum(axis=1)
 
 
-def _slot_groups(classes: np.ndarray, slots: np.ndarray, count: int) -> list[tuple[int, np.ndarray]]:
-    """For each class of frequent words, the places that have one."""
+def _slot_groups(classes: np.ndarray, slots: np.ndarray, count: int) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """The places that have a slot, ordered by class, and the part of each class that occurs."""
     places = np.flatnonzero(slots >= 0)
     places = places[np.argsort(classes[places], kind="stable")]
     edges = np.searchsorted(classes[places], np.arange(count + 1))
-    return [(group, places[edges[group] : edges[group + 1]]) for group in range(count) if edges[group] < edges[group + 1]]
+    return places, [(group, slice(edges[group], edges[group + 1])) for group in range(count) if edges[group] < edges[group + 1]]
 
 
 def _natural_logs(network: Network, states: np.ndarray, classes: np.ndarray, slots: np.ndarray) -> np.ndarray:
     """Log-probability of each token's class, and slot if it has one, given the state before it."""
-    rows = np.arange(len(states))
-    logits = states @ network.class_weights + network.class_bias
-    sums = _softmax(logits)[1]
-    logs = logits[rows, classes] - np.log(sums)
-    for group, places in _slot_groups(classes, slots, len(network.slot_bias)):
-        logits = states[places] @ network.slot_weights[group] + network.slot_bias[group]
-        sums = _softmax(logits)[1]
-        logs[places] += logits[np.arange(len(places)), slots[places]] - np.log(sums)
+    logits = states @ network.class_weights
+    logits += network.class_bias
+    chosen = logits[np.arange(len(states)), classes]
+    logs = chosen - np.log(_softmax(logits)[1])
+    places, groups = _slot_groups(classes, slots, len(network.slot_bias))
+    ordered, wanted, found = states[places], slots[places], np.empty(len(places), logs.dtype)
+    for group, part in groups:
+        logits = ordered[part] @ network.slot_weights[group]
+        logits += network.slot_bias[group]
+        chosen = logits[np.arange(len(logits)), wanted[part]]
+        found[part] = chosen - np.log(_softmax(logits)[1])
+    logs[places] += found
     return logs
 
 
@@ -137,13 +160,7 @@ def score_texts(network: Network, tokens: list[np.ndarray], coding: np.ndarray)
         going = int(np.searchsorted(-sizes, -start))
         part, anew = grid[start : start + WINDOW, :going], fresh[start : start + WINDOW, :going]
         symbols, classes, slots = (coding[part, column] for column in range(3))
-        state = state[:going]
-        before = np.empty((*part.shape, state.shape[1]), np.float32)
-        for step in range(len(part)):
-            if anew[step].any():
-                state = np.where(anew[step][:, None], np.float32(0), state)
-            before[step] = state
-            state = _step(network, state, symbols[step])[0]
+        state, before = _advance(network, state[:going], symbols, anew)[:2]
         logs[start : start + WINDOW, :going] = _natural_logs(network, before.reshape(-1, state.shape[1]), classes.ravel(), slots.ravel()).reshape(part.shape)
     scores = np.empty(len(tokens))
     for number, lane in enumerate(lanes):
@@ -162,62 +179,85 @@ def gradients(
     units, count = state.shape[1], part.size
     filled = np.ones(count, bool) if filled is None else filled.ravel()
     symbols, classes, slots = coding[part, 0], coding[part, 1].ravel(), np.where(filled, coding[part, 2].ravel(), -1)
-    before, kept = np.empty((*part.shape, units), np.float32), []
-    for step in range(len(part)):
-        state = np.where(anew[step][:, None], np.float32(0), state)
-        before[step] = state
-        state, *parts = _step(network, state, symbols[step])
-        kept.append(parts)
+    state, before, own, gates, candidate = _advance(network, state, symbols, anew)
     flat, rows = before.reshape(-1, units), np.arange(count)
 
-    weights, sums = _softmax(flat @ network.class_weights + network.class_bias)
-    errors = weights / sums[:, None]
+    errors, sums = _softmax(flat @ network.class_weights + network.class_bias)
+    errors /= sums[:, None]
     loss = -np.log(errors[rows, classes])[filled].sum()
     errors[rows, classes] -= 1
     errors[~filled] = 0
     from_outputs = errors @ network.class_weights.T
     class_weights, class_bias = flat.T @ errors, errors.sum(axis=0)
     slot_weights, slot_bias = np.zeros_like(network.slot_weights), np.zeros_like(network.slot_bias)
-    for group, places in _slot_groups(classes, slots, len(network.slot_bias)):
-        weights, sums = _softmax(flat[places] @ network.slot_weights[group] + network.slot_bias[group])
-        errors, at = weights / sums[:, None], (np.arange(len(places)), slots[places])
+    places, groups = _slot_groups(classes, slots, len(network.slot_bias))
+    ordered, wanted = flat[places], slots[places]
+    from_slots = np.empty_like(ordered)
+    for group, own_part in groups:
+        logits = ordered[own_part] @ network.slot_weights[group]
+        logits += network.slot_bias[group]
+        errors, sums = _softmax(logits)
+        errors /= sums[:, None]
+        at = np.arange(len(errors)), wanted[own_part]
         loss -= np.log(errors[at]).sum()
         errors[at] -= 1
-        from_outputs[places] += errors @ network.slot_weights[group].T
-        slot_weights[group], slot_bias[group] = flat[places].T @ errors, errors.sum(axis=0)
+        np.matmul(errors, network.slot_weights[group].T, out=from_slots[own_part])
+        slot_weights[group], slot_bias[group] = ordered[own_part].T @ errors, errors.sum(axis=0)
+    from_outputs[places] += from_slots
 
+    # What flows back through a step is scaled by factors that are known for the whole window.
     from_outputs = from_outputs.reshape(before.shape)
-    inputs, own = (np.empty((*part.shape, 3 * units), np.float32) for _ in range(2))
-    flowing = np.zeros_like(state)
+    update, reset, scaled = gates[..., :units], gates[..., units:], own[..., 2 * units :]
+    to_candidate = (1 - update) * (1 - candidate * candidate)
+    inputs = np.empty((*part.shape, 3, units), before.dtype)
+    inputs[:, :, 0] = (before - candidate) * update * (1 - update)
+    inputs[:, :, 2] = to_candidate * reset
+    inputs[:, :, 1] = inputs[:, :, 2] * scaled * (1 - reset)
+    flowing, flows, back = np.zeros_like(state), np.empty_like(before), np.ascontiguousarray(network.recurrent.T)
     for step in range(len(part) - 1, -1, -1):
-        gates, candidate, scaled = kept[step]
-        update, reset = gates[:, :units], gates[:, units:]
-        inner = flowing * (1 - update) * (1 - candidate * candidate)
-        inputs[step, :, :units] = flowing * (before[step] - candidate) * update * (1 - update)
-        inputs[step, :, units : 2 * units] = inner * scaled * reset * (1 - reset)
-        inputs[step, :, 2 * units :] = inner
-        own[step] = inputs[step]
-        own[step, :, 2 * units :] *= reset
-        flowing = flowing * update + own[step] @ network.recurrent.T + from_outputs[step]
+        flows[step] = flowing
+        inputs[step] *= flowing[:, None]
+        flowing *= update[step]
+        flowing += inputs[step].reshape(-1, 3 * units) @ back
+        flowing += from_outputs[step]
         flowing[anew[step]] = 0
+    recurrent = flat.T @ inputs.reshape(count, -1)
+    inputs[:, :, 2] = flows * to_candidate
     order = np.argsort(symbols, axis=None, kind="stable")
     present, first = np.unique(symbols.ravel()[order], return_index=True)
     by_symbol = np.zeros_like(network.symbols)
     by_symbol[present] = np.add.reduceat(inputs.reshape(count, -1)[order], first)
-    recurrent = flat.T @ own.reshape(count, -1)
     found = [by_symbol, recurrent, class_weights, class_bias, slot_weights, slot_bias]
     counted = int(filled.sum())
     return [gradient / np.float32(counted) for gradient in found], state, float(loss) / counted
 
 
+def _adam_step(weights: np.ndarray, gradient: np.ndarray, mean: np.ndarray, square: np.ndarray, pace: np.float32) -> None:
+    """Change the weights and the running means of the gradient and its square; the gradient is used up."""
+    mean += np.float32(0.1) * (gradient - mean)
+    gradient *= gradient
+    gradient -= square
+    gradient *= np.float32(0.01)
+    square += gradient
+    np.sqrt(square, out=gradient)
+    gradient += np.float32(1e-8)
+    np.divide(mean, gradient, out=gradient)
+    gradient *= pace
+    weights -= gradient
+
+
 def train(network: Network, tokens: list[np.ndarray], coding: np.ndarray, rate: float) -> Network:
     """The network after one pass over the texts, by truncated backpropagation with Adam steps."""
     if not tokens:
         return network
     most = max(TRAIN_LANES, min(LANES, sum(map(len, tokens)) // (WINDOW * UPDATES)))
     grid, fresh, lanes, sizes = _laid_out(tokens, most)
-    network = Network(*(weight.copy() for weight in network.weights()))
-    moments = [(np.zeros_like(weight), np.zeros_like(weight)) for weight in network.weights()]
+    # The weights are parts of one array, so that an update is a few operations.
+    shapes = [weight.shape for weight in network.weights()]
+    weights = np.concatenate(network.weights(), axis=None)
+    parts = np.split(weights, np.cumsum([weight.size for weight in network.weights()])[:-1])
+    network = Network(*(part.reshape(shape) for part, shape in zip(parts, shapes)))
+    mean, square = np.zeros_like(weights), np.zeros_like(weights)
     state = np.zeros((len(lanes), network.recurrent.shape[0]), np.float32)
     for number, start in enumerate(range(0, len(grid), WINDOW), 1):
         going = int(np.searchsorted(-sizes, -start))
@@ -225,8 +265,5 @@ def train(network: Network, tokens: list[np.ndarray], coding: np.ndarray, rate:
         filled = np.arange(start, start + len(part))[:, None] < sizes[:going]
         found, state, _ = gradients(network, state[:going], part, anew, coding, filled)
         pace = np.float32(rate * np.sqrt(1 - 0.99**number) / (1 - 0.9**number))
-        for weight, gradient, (mean, square) in zip(network.weights(), found, moments):
-            mean += np.float32(0.1) * (gradient - mean)
-            square += np.float32(0.01) * (gradient * gradient - square)
-            weight -= pace * mean / (np.sqrt(square) + np.float32(1e-8))
+        _adam_step(weights, np.concatenate(found, axis=None), mean, square, pace)
     return network

@@ -1,10 +1,10 @@
 """Scores of documents by a gated recurrent language model with a class-factored output.
 
 Words are counted over the whole training part of the corpus. Frequent words get
-symbols and output slots of their own; every other word belongs to the class of
-its ending. The network predicts the class, which for a frequent word also
-leads to its slot; within the class of an ending a word has the share of its
-smoothed count. So the words of any vocabulary, unknown ones included, have a
+symbols and output slots of their own; every other word belongs to its ending,
+which has a slot too. The network predicts the class that holds the slot, then
+the slot in it, which costs far less than to choose among all slots at once;
+among the words of an ending a word has the share of its smoothed count. So the words of any vocabulary, unknown ones included, have a
 probability, and together no more than 1.
 
 Counts of the KNOWN_WORDS most frequent words travel with the tasks. Counts of
@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, repeat
 from math import log, log10
 
 import numpy as np
@@ -28,7 +29,7 @@ from reelstat.llm.gated_network import SLOTS, Network
 from reelstat.llm.scratch import Scratch
 from reelstat.sources.tables import read_table
 
-#: Classes of frequent words, and of endings.
+#: Classes of frequent words, and endings that are told apart.
 WORD_CLASSES, ENDING_CLASSES = 16, 240
 FREQUENT_WORDS = WORD_CLASSES * SLOTS
 KNOWN_WORDS = 1 << 16
@@ -40,7 +41,7 @@ LEARNER_TOKENS, LEARNED_TOKENS = 200_000, 1_000_000
 RATES = (0.01, 0.005, 0.002)
 SEED = 11
 #: Tokens that are scored together, and distinct words that a task counts before it passes them on.
-BATCH_TOKENS, COUNTED_WORDS = 1_000_000, 400_000
+BATCH_TOKENS, COUNTED_WORDS = 2_000_000, 400_000
 #: Stands for the end of a text; no word is empty.
 END = b""
 
@@ -102,9 +103,7 @@ class Vocabulary:
     def encode(self, words: list[bytes]) -> np.ndarray:
         """Codes of the words and of the end after them."""
         known, endings, size = self.codes.get, self.endings.get, len(self.codes)
-        found = [known(word, -1) for word in words]
-        found.append(self.codes[END])
-        codes = np.array(found, np.int32)
+        codes = np.fromiter(chain(map(known, words, repeat(-1)), [self.codes[END]]), np.int32, len(words) + 1)
         for place in np.flatnonzero(codes < 0).tolist():
             codes[place] = size + endings(ending(words[place]), 0)
         return codes
@@ -151,21 +150,18 @@ def learn_vocabulary(counts: DataFrame) -> Vocabulary:
         masses[endings.get(key, 0)] += mass
 
     classes = np.array([endings.get(ending(word), 0) for word in codes], np.int32)
-    own, rest = np.arange(len(frequent), dtype=np.int32), np.arange(ENDING_CLASSES, dtype=np.int32)
-    coding = np.concatenate(
-        [
-            np.stack([own, own // SLOTS, own % SLOTS], axis=1),
-            *(np.stack([FREQUENT_WORDS + part, WORD_CLASSES + part, np.full(len(part), -1)], axis=1) for part in (classes[len(frequent) :], rest)),
-        ]
-    ).astype(np.int32)
+    # Slots of endings come after those of frequent words. Short integers are sorted fastest.
+    symbols = np.concatenate([np.arange(len(frequent)), FREQUENT_WORDS + classes[len(frequent) :], FREQUENT_WORDS + np.arange(ENDING_CLASSES)])
+    coding = np.stack([symbols, symbols // SLOTS, symbols % SLOTS], axis=1).astype(np.int16)
     base, within = np.zeros(len(coding)), np.zeros(len(coding))
     base[: len(known)] = np.log10((number + 1) / (tokens + distinct + 1))
     within[len(frequent) : len(known)] = np.log10((number + 1) / masses[classes])[len(frequent) :]
 
-    slots = np.full(FREQUENT_WORDS, 1e-9)
+    slots = np.full(FREQUENT_WORDS + -(-ENDING_CLASSES // SLOTS) * SLOTS, 1e-9)
     slots[: len(frequent)] = number[: len(frequent)] + 1
-    slots = slots.reshape(WORD_CLASSES, SLOTS)
-    weights = np.concatenate([slots.sum(axis=1), masses])
+    slots[FREQUENT_WORDS : FREQUENT_WORDS + ENDING_CLASSES] = masses
+    slots = slots.reshape(-1, SLOTS)
+    weights = slots.sum(axis=1)
     return Vocabulary(
         codes, endings, coding, base, within, tokens, distinct, masses, np.log(weights / weights.sum()), np.log(slots / slots.sum(axis=1, keepdims=True))
     )

@@ -71,6 +71,14 @@ def test_all_next_words_share_one_probability(spark):
     assert 0.99 < shares.sum() + rest.sum() < 1.0001
 
 
+def test_no_token_is_predicted_among_all_outputs_at_once(spark):
+    vocabulary = language_model.learn_vocabulary(language_model.word_counts(documents(spark, made_up_texts(50))))
+    outputs = len(vocabulary.class_bias) + vocabulary.slot_bias.shape[1]
+    assert (vocabulary.coding[:, 2] >= 0).all() and outputs < 100
+    places = vocabulary.coding[-language_model.ENDING_CLASSES :, 1:]
+    assert len(np.unique(places, axis=0)) == language_model.ENDING_CLASSES
+
+
 def small_network(rng):
     coding = np.array([[code, code % 3, code % 4 if code % 3 < 2 else -1] for code in range(9)], np.int32)
     network = Network.initial(9, 5, rng.standard_normal(3), rng.standard_normal((2, gated_network.SLOTS)), 2)
