@@ -1,6 +1,7 @@
 """Stores round-trip, landing appends, reruns replace, and the gate protects the target."""
 
 import datetime as dt
+import gzip
 import json
 import os
 from pathlib import Path
@@ -105,6 +106,29 @@ def test_per_video_array_files_are_scanned(spark, scratch):
     assert layouts.scan_event_arrays(spark, f"{scratch}/none").count() == 0
 
 
+def test_tasks_list_and_read_array_files_of_any_form(spark, scratch):
+    # Made-up files: compressed, in UTF-16, with a missing element, cut off, empty and hidden.
+    files = {"a": gzip.compress(b'[{"event_key": "zipped"}]'), "b": '[{"event_key": "\u00fc"}]'.encode("utf-16"), "c": b'[null, {"event_key": "k"}]', "d": b'[{"event_key": "x"', "e": b""}
+    for media, content in files.items():
+        os.makedirs(f"{scratch}/{media}/date=2024-01-01")
+        with open(f"{scratch}/{media}/date=2024-01-01/events.json{'.gz' * (media == 'a')}", "wb") as out:
+            out.write(content)
+    with open(f"{scratch}/a/date=2024-01-01/_events.json", "w") as out:
+        out.write('[{"event_key": "hidden"}]')
+    got = layouts.scan_event_arrays(spark, scratch)
+    # The plan names no files, however many there are.
+    assert got.inputFiles() == []
+    assert sorted((r.media_id, r.event_key or "") for r in got.collect()) == [("a", "zipped"), ("b", "\u00fc"), ("c", ""), ("c", "k"), ("d", "")]
+
+
+def test_several_tasks_fill_the_same_folders(spark, scratch):
+    rows = spark.range(0, 4000, 1, 8).selectExpr("id % 5 AS day", "id % 3 AS video", "id")
+    for _ in range(2):
+        small_files.append_json(rows.sortWithinPartitions("day", "video"), f"{scratch}/store", ["day", "video"])
+    assert as_set(spark.read.json(f"{scratch}/store").select("day", "video", "id")) == as_set(rows.union(rows))
+    assert sorted(os.listdir(f"{scratch}/store")) == [f"day={day}" for day in range(5)]
+
+
 def test_drifting_batches_combine_by_name(spark):
     a = events(spark, ROWS[:2]).drop("country")
     b = events(spark, ROWS[2:]).withColumn("batch_note", F.lit("b")).withColumn("percent_viewed", F.lit(1).cast("bigint"))
