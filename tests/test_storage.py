@@ -129,6 +129,13 @@ def test_several_tasks_fill_the_same_folders(spark, scratch):
     assert sorted(os.listdir(f"{scratch}/store")) == [f"day={day}" for day in range(5)]
 
 
+def test_tasks_write_quarantined_rows(spark, scratch):
+    raw_store.validate_and_route(events(spark, [("a", " ", None, None, "2024-01-01T10:00:00Z", 0.1), *GOLDEN_EVENTS]), f"{scratch}/clean", f"{scratch}/aside")
+    assert {r.reason for r in raw_store.read_quarantine(spark, f"{scratch}/aside").collect()} >= {"missing_visitor"}
+    # Spark's own writer puts a checksum file beside each file on a local disk.
+    assert not [name for _, _, names in os.walk(scratch) for name in names if name.endswith(".crc")]
+
+
 def test_drifting_batches_combine_by_name(spark):
     a = events(spark, ROWS[:2]).drop("country")
     b = events(spark, ROWS[2:]).withColumn("batch_note", F.lit("b")).withColumn("percent_viewed", F.lit(1).cast("bigint"))
