@@ -13,14 +13,13 @@ all others are joined, after the network has read the texts.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, repeat
 from math import log, log10
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,42 +36,54 @@ UNITS = 32
 #: The network learns in so many rounds, each from a part of the documents, by at least so many tasks side by side if there are enough partitions.
 ROUNDS, LEARNERS = 3, 4
 #: More tasks share a round if each has at least so many tokens; and tokens that a task learns from at a time.
-LEARNER_TOKENS, LEARNED_TOKENS = 200_000, 1_000_000
+#: The longest text sets the number of steps, so a small rest of texts would cost nearly as much as all others.
+LEARNER_TOKENS, LEARNED_TOKENS = 200_000, 3_000_000
 RATES = (0.01, 0.005, 0.002)
 SEED = 11
-#: Tokens that are scored together, and distinct words that a task counts before it passes them on.
+#: About so many tokens are split and scored together, and so many distinct words with their counts are passed on at a time.
 BATCH_TOKENS, COUNTED_WORDS = 2_000_000, 400_000
 #: Stands for the end of a text; no word is empty.
 END = b""
 
 
-def words_of(text: str | None) -> list[bytes]:
-    """Words of a text with A-Z in lower case; they are separated by spaces and the control characters 9 to 13."""
-    return (text or "").encode().lower().split()
+def words_of(texts: pa.Array | str | None) -> pa.ListArray:
+    """Words of each text with A-Z in lower case, then its end; they are separated by spaces and the control characters 9 to 13.
 
+    A single text counts as a column of one.
+    """
+    if not isinstance(texts, pa.Array):
+        texts = pa.array([texts], pa.string())
+    # After the space that is added comes an empty word, the end. Texts without words have nothing else.
+    ended = pc.binary_join_element_wise(pc.ascii_lower(texts.fill_null("")), "", " ")
+    return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(ended)).cast(pa.list_(pa.binary()))
+
+
+def endings(words: pa.Array) -> np.ndarray:
+    """The last two bytes of each word as a number."""
+    edges = np.frombuffer(words.buffers()[1], np.int32)[words.offset :][: len(words) + 1]
+    signs = np.frombuffer(b"\0\0" + bytes(words.buffers()[2] or b""), np.uint8).astype(np.int32)
+    sizes, ends = np.diff(edges), edges[1:]
+    return np.where(sizes > 0, signs[ends + 1], 0) + np.where(sizes > 1, signs[ends], 0) * 256
 
-def ending(word: bytes) -> int:
-    """The last two bytes of a word as a number."""
-    return int.from_bytes(word[-2:], "big")
+
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with about BATCH_TOKENS tokens, at four bytes each, so that long texts never pile up."""
+    sizes = pc.binary_length(batch.column("text")).fill_null(0).to_numpy().astype(np.int64)
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes) // (4 * BATCH_TOKENS), prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+        yield batch.slice(start, end - start)
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """``word, ending, times`` of all tokens, ends of texts included."""
-    schema = pa.schema([("word", pa.binary()), ("ending", pa.int32()), ("times", pa.int64())])
-
-    def rows(counts: Counter) -> pa.RecordBatch:
-        return pa.record_batch([list(counts), [ending(word) for word in counts], list(counts.values())], schema=schema)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
         for batch in batches:
-            for text in batch.column(0):
-                counts.update(words_of(text.as_py()))
-                counts[END] += 1
-                if len(counts) > COUNTED_WORDS:
-                    yield rows(counts)
-                    counts = Counter()
-        yield rows(counts)
+            for part in slices(batch):
+                words, times = words_of(part.column("text")).flatten().value_counts().flatten()
+                counts = pa.record_batch([words, pa.array(endings(words), pa.int32()), times], ["word", "ending", "times"])
+                for start in range(0, len(words), COUNTED_WORDS):
+                    yield counts.slice(start, COUNTED_WORDS)
 
     partial = docs.select("text").mapInArrow(count, "word binary, ending int, times long")
     return partial.groupBy("word", "ending").agg(F.sum("times").alias("times"))
@@ -82,14 +93,14 @@ def word_counts(docs: DataFrame) -> DataFrame:
 class Vocabulary:
     """How tokens are coded, and what their counts say.
 
-    ``codes`` numbers the known words; other words are coded by their ending.
+    ``codes`` numbers the known words; other words are coded by the class of their ending, which ``endings`` has for each.
     ``coding`` has symbol, class and slot of each code, ``base`` its share of
     the whole corpus and ``within`` its share of an ending's class, both as
     decimal logarithms and 0 where a join gives them.
     """
 
     codes: dict[bytes, int]
-    endings: dict[int, int]
+    endings: np.ndarray
     coding: np.ndarray
     base: np.ndarray
     within: np.ndarray
@@ -100,12 +111,12 @@ class Vocabulary:
     class_bias: np.ndarray
     slot_bias: np.ndarray
 
-    def encode(self, words: list[bytes]) -> np.ndarray:
-        """Codes of the words and of the end after them."""
-        known, endings, size = self.codes.get, self.endings.get, len(self.codes)
-        codes = np.fromiter(chain(map(known, words, repeat(-1)), [self.codes[END]]), np.int32, len(words) + 1)
-        for place in np.flatnonzero(codes < 0).tolist():
-            codes[place] = size + endings(ending(words[place]), 0)
+    def encode(self, words: pa.ListArray) -> np.ndarray:
+        """Codes of the words of all texts, one text after the other."""
+        tokens = words.flatten()
+        codes = pc.index_in(tokens, pa.array(list(self.codes), pa.binary())).fill_null(-1).to_numpy().copy()
+        places = np.flatnonzero(codes < 0)
+        codes[places] = len(self.codes) + self.endings[endings(tokens.take(pa.array(places)))]
         return codes
 
 
@@ -137,19 +148,21 @@ def learn_vocabulary(counts: DataFrame) -> Vocabulary:
     codes = {word: code for code, (word, _) in enumerate(known)}
     frequent, number = known[:FREQUENT_WORDS], np.array([times for _, times in known], float)
 
+    ending_of = endings(pa.array(list(codes), pa.binary()))
     by_ending = counts.groupBy("ending").agg(F.sum(F.col("times") + 1).alias("mass"))
     masses_by_ending = dict(by_ending.collect())
-    for word, times in frequent:
+    for (_, times), ending in zip(frequent, ending_of.tolist()):
         if times:
-            masses_by_ending[ending(word)] -= times + 1
+            masses_by_ending[ending] -= times + 1
     common = sorted(masses_by_ending, key=lambda key: (-masses_by_ending[key], key))[: ENDING_CLASSES - 1]
-    endings = {key: number for number, key in enumerate(common, 1)}
+    ending_classes = np.zeros(1 << 16, np.int32)
+    ending_classes[common] = np.arange(1, len(common) + 1)
     # Each class keeps the share of one more occurrence for words that were never seen.
     masses = np.ones(ENDING_CLASSES)
     for key, mass in masses_by_ending.items():
-        masses[endings.get(key, 0)] += mass
+        masses[ending_classes[key]] += mass
 
-    classes = np.array([endings.get(ending(word), 0) for word in codes], np.int32)
+    classes = ending_classes[ending_of]
     # Slots of endings come after those of frequent words. Short integers are sorted fastest.
     symbols = np.concatenate([np.arange(len(frequent)), FREQUENT_WORDS + classes[len(frequent) :], FREQUENT_WORDS + np.arange(ENDING_CLASSES)])
     coding = np.stack([symbols, symbols // SLOTS, symbols % SLOTS], axis=1).astype(np.int16)
@@ -163,7 +176,7 @@ def learn_vocabulary(counts: DataFrame) -> Vocabulary:
     slots = slots.reshape(-1, SLOTS)
     weights = slots.sum(axis=1)
     return Vocabulary(
-        codes, endings, coding, base, within, tokens, distinct, masses, np.log(weights / weights.sum()), np.log(slots / slots.sum(axis=1, keepdims=True))
+        codes, ending_classes, coding, base, within, tokens, distinct, masses, np.log(weights / weights.sum()), np.log(slots / slots.sum(axis=1, keepdims=True))
     )
 
 
@@ -195,11 +208,13 @@ def learn_network(docs: DataFrame, vocabulary: Vocabulary) -> Network:
         def learn(batches: Iterator[pa.RecordBatch], start: Network = network, rate: float = RATES[number]) -> Iterator[pa.RecordBatch]:
             learned, texts, tokens = start, [], 0
             for batch in batches:
-                for text in batch.column(0):
-                    texts.append(vocabulary.encode(words_of(text.as_py())))
-                    tokens += len(texts[-1])
-                    if tokens >= LEARNED_TOKENS:
-                        learned, texts, tokens = gated_network.train(learned, texts, vocabulary.coding, rate), [], 0
+                for part in slices(batch):
+                    words = words_of(part.column("text"))
+                    for text in np.split(vocabulary.encode(words), words.offsets.to_numpy()[1:-1]):
+                        texts.append(text)
+                        tokens += len(text)
+                        if tokens >= LEARNED_TOKENS:
+                            learned, texts, tokens = gated_network.train(learned, texts, vocabulary.coding, rate), [], 0
             learned = gated_network.train(learned, texts, vocabulary.coding, rate)
             if learned is not start:
                 yield pa.record_batch([[1], *([weight.ravel().astype(np.float64)] for weight in learned.weights())], schema=schema)
@@ -217,37 +232,34 @@ def learn_network(docs: DataFrame, vocabulary: Vocabulary) -> Network:
 def score_tokens(docs: DataFrame, vocabulary: Vocabulary, network: Network) -> DataFrame:
     """What the network and the known words say about each text, and the words whose counts are still to be joined.
 
-    Columns: ``doc_id, n_tokens, n_known, base_score, score, words, classes``.
+    Columns: ``doc_id, n_tokens, n_known, base_score, score, words, classes, here``.
     """
-    fields = [("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())]
-    schema = pa.schema([*fields, ("words", pa.list_(pa.binary())), ("classes", pa.list_(pa.int32()))])
-
-    def scored(ids: list[int], texts: list[np.ndarray], words: list[list[bytes]]) -> pa.RecordBatch:
-        size, ends = len(vocabulary.codes), int(vocabulary.tokens > 0)
-        sums = gated_network.score_texts(network, texts, vocabulary.coding) / log(10)
-        sums += [vocabulary.within[codes].sum() for codes in texts]
-        open_places = [codes[codes >= size] - size for codes in texts]
-        known = [len(codes) - len(places) - 1 + ends for codes, places in zip(texts, open_places)]
-        base = [vocabulary.base[codes].sum() for codes in texts]
-        return pa.record_batch([ids, [len(codes) for codes in texts], known, base, sums, words, open_places], schema=schema)
+    names = ["doc_id", "n_tokens", "n_known", "base_score", "score", "words", "classes", "here"]
+
+    def scored(docs: pa.RecordBatch) -> pa.RecordBatch:
+        words = words_of(docs.column("text"))
+        codes, edges = vocabulary.encode(words), words.offsets.to_numpy()
+        sizes, size = np.diff(edges).astype(np.int64), len(vocabulary.codes)
+        sums = gated_network.score_texts(network, np.split(codes, edges[1:-1]), vocabulary.coding) / log(10)
+        sums += np.add.reduceat(vocabulary.within[codes], edges[:-1])
+        base = np.add.reduceat(vocabulary.base[codes], edges[:-1])
+        places = np.flatnonzero(codes >= size)
+        open_words = np.diff(np.searchsorted(places, edges))
+        known = sizes - open_words - 1 + int(vocabulary.tokens > 0)
+        # Each word comes once for a text, with the number of its places there.
+        rare = words.flatten().take(pa.array(places)).dictionary_encode()
+        keys = np.repeat(np.arange(len(sizes)), open_words) * len(rare.dictionary) + rare.indices.to_numpy()
+        keys, first, here = np.unique(keys, return_index=True, return_counts=True)
+        parts = pa.array(np.searchsorted(keys, np.arange(len(edges)) * len(rare.dictionary)), pa.int32())
+        lists = [rare.dictionary.take(rare.indices.take(pa.array(first))), pa.array(codes[places[first]] - size), pa.array(here)]
+        columns = [docs.column("doc_id"), *map(pa.array, (sizes, known, base, sums)), *(pa.ListArray.from_arrays(parts, values) for values in lists)]
+        return pa.record_batch(columns, names)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, texts, rare, tokens, size = [], [], [], 0, len(vocabulary.codes)
         for batch in batches:
-            for doc_id, text in zip(*batch.columns):
-                words = words_of(text.as_py())
-                codes = vocabulary.encode(words)
-                ids.append(doc_id.as_py())
-                texts.append(codes)
-                rare.append([words[place] for place in np.flatnonzero(codes >= size).tolist()])
-                tokens += len(codes)
-                if tokens >= BATCH_TOKENS:
-                    yield scored(ids, texts, rare)
-                    ids, texts, rare, tokens = [], [], [], 0
-        if ids:
-            yield scored(ids, texts, rare)
-
-    kinds = "doc_id long, n_tokens long, n_known long, base_score double, score double, words array<binary>, classes array<int>"
+            yield from map(scored, slices(batch))
+
+    kinds = "doc_id long, n_tokens long, n_known long, base_score double, score double, words array<binary>, classes array<int>, here array<long>"
     return docs.select("doc_id", "text").mapInArrow(score, kinds)
 
 
@@ -270,7 +282,7 @@ def log_likelihoods(docs: DataFrame, training: Column, scratch: Scratch) -> Data
     scored = scratch.store(scored, "scored")
 
     # Known words are not among these, so none of the words is in very many texts of the training part.
-    rare = scored.select("row", F.inline(F.arrays_zip("words", "classes"))).groupBy("row", F.col("words").alias("word"), "classes").agg(F.count("*").alias("here"))
+    rare = scored.select("row", F.inline(F.arrays_zip("words", "classes", "here"))).withColumnRenamed("words", "word")
     found = rare.join(counts.select("word", "times"), "word", "left").withColumn("smoothed", F.coalesce("times", F.lit(0)) + 1)
     masses = F.get(F.lit([float(mass) for mass in vocabulary.masses]), F.col("classes"))
     base = F.log10("smoothed") - log10(vocabulary.tokens + vocabulary.distinct + 1)

@@ -79,6 +79,20 @@ def test_no_token_is_predicted_among_all_outputs_at_once(spark):
     assert len(np.unique(places, axis=0)) == language_model.ENDING_CLASSES
 
 
+def test_words_to_be_joined_come_once_for_each_text(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "KNOWN_WORDS", 3)
+    docs = documents(spark, ["Rare a rare a\x0brare b", None, " a\tb  rare", "a a a a b b b"])
+    vocabulary = language_model.learn_vocabulary(language_model.word_counts(docs.where("doc_id = 3")))
+    network = Network.initial(language_model.FREQUENT_WORDS + language_model.ENDING_CLASSES, 4, vocabulary.class_bias, vocabulary.slot_bias, 1)
+    rows = language_model.score_tokens(docs, vocabulary, network).orderBy("doc_id").collect()
+    assert [(row["n_tokens"], row["n_known"], [bytes(word) for word in row["words"]], row["here"]) for row in rows] == [
+        (7, 4, [b"rare"], [3]),
+        (1, 1, [], []),
+        (4, 3, [b"rare"], [1]),
+        (8, 8, [], []),
+    ]
+
+
 def small_network(rng):
     coding = np.array([[code, code % 3, code % 4 if code % 3 < 2 else -1] for code in range(9)], np.int32)
     network = Network.initial(9, 5, rng.standard_normal(3), rng.standard_normal((2, gated_network.SLOTS)), 2)
